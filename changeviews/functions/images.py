@@ -4,11 +4,17 @@ An image is parsed once into a VARIANT (``try_parse_json``). A VARIANT keeps wha
 ``from_json`` loses: a JSON ``null`` differs from an absent field, a quoted number
 is a STRING, a fraction is a DECIMAL or DOUBLE, and integers stay exact to 64 bits.
 That is what lets invalid records be classified instead of silently nulled.
+
+Parsing is staged so that every value is computed once per row: one projection
+parses, the next extracts each field once, the next classifies and types the
+fields, and the verdict only references those columns. ``split_checked`` then
+separates good and bad rows with a generator rather than a filter, so the
+optimizer cannot copy the parse into a pushed-down predicate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeviews.tables import TABLES
@@ -18,44 +24,80 @@ INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 # Reasons for rejecting an image, in order of precedence.
 REASONS = ("malformed", "missing", "null", "type")
 
+# Every column of any table, with its kind; a column name has one kind everywhere.
+FIELDS: dict[str, str] = {c: k for spec in TABLES.values() for c, k in spec.columns}
+SQL_TYPES = {"long": "bigint", "int": "int", "string": "string"}
+
+
+def _raw(prefix: str, c: str) -> str:
+    return f"_{prefix}raw_{c}"
+
 
-def parse_image(text: Column) -> Column:
-    """The image text as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+def _shape(prefix: str, c: str) -> str:
+    return f"_{prefix}shape_{c}"
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+def typed(prefix: str, c: str) -> str:
+    """Column holding field ``c`` of image ``prefix`` in its declared type."""
+    return f"_{prefix}val_{c}"
 
 
-def _wrong_kind(field: Column, kind: str) -> Column:
-    shape = F.schema_of_variant(field)
+def with_checked_images(df: DataFrame, images: dict[str, str], optional: dict[str, str] | None = None) -> DataFrame:
+    """Add, for each ``prefix -> text column`` in ``images``: the image's problem
+    for the record's table (``_{prefix}problem``, null when valid) and every
+    field in its declared type (``typed(prefix, c)``). Needs a ``tbl`` column.
+
+    ``optional`` names extra fields (name -> kind) to extract without checking;
+    they are null where absent or of another kind."""
+    keep = [F.col(c) for c in df.columns]
+    extra = dict(optional or {})
+    parsed = df.select(*keep, *[F.try_parse_json(F.col(t)).alias(f"_{p}v") for p, t in images.items()])
+    fields = parsed.select(
+        *keep,
+        *[F.col(f"_{p}v") for p in images],
+        # Valid JSON whose first non-blank character is a brace is an object.
+        *[(F.col(f"_{p}v").isNotNull() & F.ltrim(F.col(images[p])).startswith("{")).alias(f"_{p}object")
+          for p in images],
+        *[F.variant_get(F.col(f"_{p}v"), f"$.{c}", "variant").alias(_raw(p, c)) for p in images for c in FIELDS],
+        *[F.try_variant_get(F.col(f"_{p}v"), f"$.{c}", SQL_TYPES[k]).alias(typed(p, c))
+          for p in images for c, k in extra.items()],
+    )
+    shaped = fields.select(
+        *keep,
+        *[F.col(f"_{p}object") for p in images],
+        *[F.col(_raw(p, c)) for p in images for c in FIELDS],
+        *[F.col(typed(p, c)) for p in images for c in extra],
+        *[F.schema_of_variant(F.col(_raw(p, c))).alias(_shape(p, c)) for p in images for c in FIELDS],
+        *[F.try_variant_get(F.col(_raw(p, c)), "$", SQL_TYPES[k]).alias(typed(p, c))
+          for p in images for c, k in FIELDS.items()],
+    )
+    out = [*keep, *[F.col(typed(p, c)) for p in images for c in [*FIELDS, *extra]]]
+    for p in images:
+        out.append(_problem_by_table(p).alias(f"_{p}problem"))
+    return shaped.select(*out)
+
+
+def _wrong_kind(p: str, c: str, kind: str) -> Column:
+    shape = F.col(_shape(p, c))
     if kind == "string":
         return shape != F.lit("STRING")
     if kind == "long":
         return shape != F.lit("BIGINT")
-    as_long = F.variant_get(field, "$", "bigint")
-    return (shape != F.lit("BIGINT")) | (as_long < INT32_MIN) | (as_long > INT32_MAX)
-
+    value = F.col(typed(p, c))
+    return (shape != F.lit("BIGINT")) | value.isNull()
 
-def image_problem(v: Column, table: str) -> Column:
-    """Why the parsed image ``v`` is not a valid row of ``table``; null when it is.
 
-    One of ``malformed`` (null, not JSON or not an object), ``missing`` (a column
-    absent), ``null`` (a column null) or ``type`` (a value of the wrong kind),
-    the first that applies. Extra fields are ignored.
-    """
+def _image_problem(p: str, table: str) -> Column:
     spec = TABLES[table]
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    fields = {c: _field(v, c) for c in spec.column_names}
+    is_object = F.col(f"_{p}object")
     missing = F.lit(False)
     nulls = F.lit(False)
     wrong = F.lit(False)
     for c, kind in spec.columns:
-        f = fields[c]
-        missing = missing | f.isNull()
-        nulls = nulls | F.is_variant_null(f)
-        wrong = wrong | _wrong_kind(f, kind)
+        raw = F.col(_raw(p, c))
+        missing = missing | raw.isNull()
+        nulls = nulls | F.is_variant_null(raw)
+        wrong = wrong | _wrong_kind(p, c, kind)
     return (
         F.when(~is_object, F.lit("malformed"))
         .when(missing, F.lit("missing"))
@@ -64,16 +106,19 @@ def image_problem(v: Column, table: str) -> Column:
     )
 
 
-def problem_by_table(v: Column, tbl: Column) -> Column:
-    """``image_problem`` for the table named in ``tbl``."""
+def _problem_by_table(p: str) -> Column:
     out = None
     for name in TABLES:
-        out = (F.when(tbl == name, image_problem(v, name)) if out is None
-               else out.when(tbl == name, image_problem(v, name)))
+        cond = F.col("tbl") == name
+        out = F.when(cond, _image_problem(p, name)) if out is None else out.when(cond, _image_problem(p, name))
     return out
 
 
-def typed_field(v: Column, name: str, kind: str) -> Column:
-    """A field of a valid image in its declared type (null if absent)."""
-    sql_type = {"long": "bigint", "int": "int", "string": "string"}[kind]
-    return F.try_variant_get(v, f"$.{name}", sql_type)
+def split_checked(df: DataFrame, keep_valid: Column, columns: list[Column]) -> DataFrame:
+    """Rows where ``keep_valid`` holds, projected to ``columns`` (aliased).
+
+    Runs as one generator over a one-element array, so the condition is
+    evaluated on the already computed columns and never pushed below them.
+    """
+    row = F.struct(*columns)
+    return df.select(F.inline(F.filter(F.array(row), lambda _: keep_valid)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeviews.functions.images import parse_image, problem_by_table, typed_field
+from changeviews.functions.images import split_checked, typed, with_checked_images
 from changeviews.tables import AFTER_COLUMNS, BEFORE_COLUMNS, CUSTOMER, ORDER, PREFERENCE, TABLES
 
 KNOWN_OPS = ("c", "u", "d", "r")
@@ -24,39 +24,53 @@ DECODED_COLUMNS = [
 
 
 def _checked(allowed: DataFrame) -> DataFrame:
-    """Parse both images once and attach the rejection reason of each."""
-    return (
-        allowed.withColumn("_va", parse_image(F.col("after")))
-        .withColumn("_vb", parse_image(F.col("before")))
-        .withColumn("_pa", problem_by_table(F.col("_va"), F.col("tbl")))
-        .withColumn("_pb", problem_by_table(F.col("_vb"), F.col("tbl")))
-        .withColumn("_main_is_before", F.col("op") == F.lit("d"))
-        .withColumn("reason", F.when(F.col("_main_is_before"), F.col("_pb")).otherwise(F.col("_pa")))
+    """Parse both images once; attach typed fields and the rejection reason.
+
+    The reason is that of the main image: ``before`` for deletes, else ``after``.
+    An order image's optional ``channel`` field is extracted on the way.
+    """
+    chk = with_checked_images(allowed, {"a": "after", "b": "before"}, {"channel": "string"})
+    main_is_before = F.col("op") == F.lit("d")
+    return chk.select(
+        *[F.col(c) for c in chk.columns],
+        F.when(main_is_before, F.col("_bproblem")).otherwise(F.col("_aproblem")).alias("reason"),
     )
 
 
+def _has_column(column: str):
+    """True for records whose table declares ``column``; other tables' fields are ignored."""
+    owners = [name for name, spec in TABLES.items() if column in spec.column_names]
+    return F.col("tbl").isin(owners)
+
+
+def _decoded_columns(extra: tuple[str, ...]) -> list:
+    a_ok = F.col("_aproblem").isNull()
+    b_ok = F.col("_bproblem").isNull()
+    is_delete = F.col("op") == F.lit("d")
+
+    def main(c: str):
+        return F.when(is_delete, F.col(typed("b", c))).otherwise(F.col(typed("a", c)))
+
+    key = F.when(F.col("tbl") == PREFERENCE, main("customer_id")).otherwise(main("id"))
+    cols = [F.col("seq"), F.col("tbl"), F.col("op"), key.alias("key"),
+            F.col("op").isin("c", "r").alias("is_create"), F.col("commit_ms")]
+    for c, _ in AFTER_COLUMNS:
+        cols.append(F.when(a_ok & _has_column(c), F.col(typed("a", c))).alias(f"a_{c}"))
+    for c, _ in BEFORE_COLUMNS:
+        cols.append(F.when(b_ok & _has_column(c), F.col(typed("b", c))).alias(f"b_{c}"))
+    return cols + [F.col(e) for e in extra]
+
+
 def decode_all(allowed: DataFrame) -> DataFrame:
     """Typed changes for every valid allowed record, repeats kept.
 
     Adds ``arrived_at`` and ``a_channel`` (an order image's sales channel as sent)
     to the decoded columns. The caller removes repeats where they matter.
     """
-    chk = _checked(allowed).filter(F.col("reason").isNull())
-    a_ok = F.col("_pa").isNull()
-    b_ok = F.col("_pb").isNull()
-    cols = [F.col("seq"), F.col("tbl"), F.col("op")]
-    main = F.when(F.col("_main_is_before"), F.col("_vb")).otherwise(F.col("_va"))
-    key = F.when(F.col("tbl") == PREFERENCE, typed_field(main, "customer_id", "long")).otherwise(
-        typed_field(main, "id", "long")
-    )
-    cols += [key.alias("key"), F.col("op").isin("c", "r").alias("is_create"), F.col("commit_ms")]
-    for c, kind in AFTER_COLUMNS:
-        cols.append(F.when(a_ok, typed_field(F.col("_va"), c, kind)).alias(f"a_{c}"))
-    for c, kind in BEFORE_COLUMNS:
-        cols.append(F.when(b_ok, typed_field(F.col("_vb"), c, kind)).alias(f"b_{c}"))
-    channel = F.when(a_ok & (F.col("tbl") == ORDER), F.try_variant_get(F.col("_va"), "$.channel", "string"))
-    cols += [channel.alias("a_channel"), F.col("arrived_at")]
-    return chk.select(cols)
+    chk = _checked(allowed)
+    channel = F.when((F.col("tbl") == ORDER) & F.col("_aproblem").isNull(), F.col(typed("a", "channel")))
+    cols = _decoded_columns(("arrived_at",)) + [channel.alias("a_channel")]
+    return split_checked(chk, F.col("reason").isNull(), cols)
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:
@@ -75,9 +89,10 @@ def invalid_changes(allowed: DataFrame) -> DataFrame:
     Columns: seq, tbl, op, reason, record (the image text exactly as received).
     Unknown op letters with a good image are not invalid; they count as updates.
     """
-    chk = _checked(allowed).filter(F.col("reason").isNotNull())
-    record = F.when(F.col("_main_is_before"), F.col("before")).otherwise(F.col("after"))
-    return one_per_seq(chk.select("seq", "tbl", "op", "reason", record.alias("record")))
+    chk = _checked(allowed)
+    record = F.when(F.col("op") == F.lit("d"), F.col("before")).otherwise(F.col("after"))
+    cols = [F.col("seq"), F.col("tbl"), F.col("op"), F.col("reason"), record.alias("record")]
+    return one_per_seq(split_checked(chk, F.col("reason").isNotNull(), cols))
 
 
 def drop_deletes(decoded: DataFrame) -> DataFrame:
@@ -153,13 +168,15 @@ def current_rows(snapshot: DataFrame, decoded: DataFrame, table: str, extra: tup
     a delete leaves ``deleted = true``. One group per row key, each aggregate a
     fixed-width ``max_by`` so Spark can hash-aggregate and combine map-side.
 
-    Output: table columns, ``seq``, ``deleted`` and any ``extra`` a_ columns.
+    Output: table columns, any ``extra`` a_ columns, ``seq``, ``commit_ms`` (null
+    for snapshot rows) and ``deleted``.
     """
     spec = TABLES[table]
     snap = snapshot.select(
         *[F.col(c) for c in spec.column_names],
         *[F.lit(None).cast("string").alias(e) for e in extra],
         F.lit(0).cast("long").alias("seq"),
+        F.lit(None).cast("long").alias("commit_ms"),
         F.lit(False).alias("deleted"),
     )
     ch = decoded.filter(F.col("tbl") == table)
@@ -169,13 +186,15 @@ def current_rows(snapshot: DataFrame, decoded: DataFrame, table: str, extra: tup
           for c in spec.column_names],
         *[F.col(e) for e in extra],
         "seq",
+        F.col("commit_ms"),
         is_delete.alias("deleted"),
     )
     both = snap.unionByName(ch)
     aggs = [F.max_by(c, "seq").alias(c) for c in spec.column_names if c != spec.key]
     aggs += [F.max_by(e, "seq").alias(e) for e in extra]
-    aggs += [F.max("seq").alias("seq"), F.max_by("deleted", "seq").alias("deleted")]
-    return both.groupBy(spec.key).agg(*aggs).select(*spec.column_names, *extra, "seq", "deleted")
+    aggs += [F.max("seq").alias("seq"), F.max_by("commit_ms", "seq").alias("commit_ms"),
+             F.max_by("deleted", "seq").alias("deleted")]
+    return both.groupBy(spec.key).agg(*aggs).select(*spec.column_names, *extra, "seq", "commit_ms", "deleted")
 
 
 def live(current: DataFrame, table: str) -> DataFrame:

@@ -13,10 +13,11 @@ by a one-to-one full join, the same way two upserting sinks would meet in a tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeviews.functions.time import forecast, positive_forecast
+from changeviews.functions.time import day_number, forecast, positive_forecast
+from changeviews.operators.scan import bucket_of, bucket_width
 from changeviews.tables import CUSTOMER, ORDER, PREFERENCE, VIEW_COLUMNS
 
 
@@ -106,3 +107,85 @@ def accumulating_view(history: DataFrame) -> DataFrame:
 
 def view_columns(df: DataFrame) -> DataFrame:
     return df.select(*VIEW_COLUMNS)
+
+
+def running_metrics(history: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+    """Per-event accumulating metrics: the customer's state right after each
+    non-delete order or preference change of the feed (``seq > 0``), in seq order.
+
+    ``history`` is snapshot reads (seq 0) plus valid feed changes, one per seq. The
+    snapshot is folded into a starting state per customer; feed changes are scanned
+    in seq buckets (see ``changeviews.operators.scan``), so a hot customer's
+    history is spread over many tasks rather than one window partition.
+
+    Output: seq, customer_id, order_count, last_order_time, frequency,
+    expected_next_order_time. A row is emitted even when nothing changed.
+    """
+    events = _metric_events(history)
+    snap = events.filter(F.col("seq") == 0)
+    feed = events.filter(F.col("seq") > 0)
+    width = bucket_width(feed, "seq", *([rows_per_bucket] if rows_per_bucket else []))
+    feed = feed.withColumn("b", bucket_of(F.col("seq"), width))
+
+    start = snap.groupBy("customer_id").agg(
+        F.count_if("is_order_create").alias("n0"),
+        F.max("order_time").alias("t0"),
+        F.max_by("frequency", "pref_seq").alias("f0"),
+    )
+    per_bucket = feed.groupBy("customer_id", "b").agg(
+        F.count_if("is_order_create").alias("n"),
+        F.max("order_time").alias("t"),
+        F.max_by("frequency", "pref_seq").alias("f"),
+    )
+    earlier = Window.partitionBy("customer_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        per_bucket.select(
+            "customer_id",
+            "b",
+            F.sum("n").over(earlier).alias("pn"),
+            F.max("t").over(earlier).alias("pt"),
+            F.last("f", ignorenulls=True).over(earlier).alias("pf"),
+        )
+        .join(start, "customer_id", "left")
+        .select(
+            "customer_id",
+            "b",
+            (F.coalesce("pn", F.lit(0)) + F.coalesce("n0", F.lit(0))).alias("prior_n"),
+            F.greatest("pt", "t0").alias("prior_t"),
+            F.coalesce("pf", "f0").alias("prior_f"),
+        )
+    )
+    so_far = Window.partitionBy("customer_id", "b").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    scanned = feed.select(
+        "seq",
+        "customer_id",
+        "b",
+        F.sum(F.col("is_order_create").cast("int")).over(so_far).alias("rn"),
+        F.max("order_time").over(so_far).alias("rt"),
+        F.last("frequency", ignorenulls=True).over(so_far).alias("rf"),
+    )
+    out = scanned.join(prior, ["customer_id", "b"], "left")
+    last = F.greatest(F.lit(0).cast("long"), F.col("rt"), F.col("prior_t"))
+    freq = F.coalesce(F.col("rf"), F.col("prior_f"), F.lit(0)).cast("int")
+    return out.select(
+        F.col("seq").cast("long").alias("seq"),
+        F.col("customer_id").cast("long").alias("customer_id"),
+        (F.col("rn") + F.col("prior_n")).cast("int").alias("order_count"),
+        last.alias("last_order_time"),
+        freq.alias("frequency"),
+        positive_forecast(last, freq).alias("expected_next_order_time"),
+    )
+
+
+def order_frequency(orders: DataFrame) -> DataFrame:
+    """Reorder interval in days per customer id, as the shop's workload stores it:
+    whole UTC days from the first to the latest order, integer-divided by the number
+    of orders (n, not n - 1). One order gives 0; an unset time counts as day 0."""
+    day = day_number(F.col("order_time"))
+    stats = orders.groupBy("customer_id").agg(
+        F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count(F.lit(1)).alias("n")
+    )
+    return stats.select(
+        F.col("customer_id").cast("long").alias("customer_id"),
+        F.floor((F.col("last_day") - F.col("first_day")) / F.col("n")).cast("int").alias("frequency"),
+    )
