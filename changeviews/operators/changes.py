@@ -83,8 +83,8 @@ def decode(allowed: DataFrame) -> DataFrame:
     return one_per_seq(decode_all(allowed).select(DECODED_COLUMNS + ["a_channel"]))
 
 
-def invalid_changes(allowed: DataFrame) -> DataFrame:
-    """Quarantine: one row per allowed record that cannot be decoded.
+def invalid_records(allowed: DataFrame) -> DataFrame:
+    """Every allowed record that cannot be decoded, repeats kept.
 
     Columns: seq, tbl, op, reason, record (the image text exactly as received).
     Unknown op letters with a good image are not invalid; they count as updates.
@@ -92,7 +92,12 @@ def invalid_changes(allowed: DataFrame) -> DataFrame:
     chk = _checked(allowed)
     record = F.when(F.col("op") == F.lit("d"), F.col("before")).otherwise(F.col("after"))
     cols = [F.col("seq"), F.col("tbl"), F.col("op"), F.col("reason"), record.alias("record")]
-    return one_per_seq(split_checked(chk, F.col("reason").isNotNull(), cols))
+    return split_checked(chk, F.col("reason").isNotNull(), cols)
+
+
+def invalid_changes(allowed: DataFrame) -> DataFrame:
+    """Quarantine: one row per undecodable allowed record (per seq)."""
+    return one_per_seq(invalid_records(allowed))
 
 
 def drop_deletes(decoded: DataFrame) -> DataFrame:
@@ -103,15 +108,19 @@ def drop_deletes(decoded: DataFrame) -> DataFrame:
 def dedupe_feed(feed: DataFrame) -> DataFrame:
     """One row per log position of the raw feed, with first arrival and delivery count.
 
-    Repeats are identical except for ``arrived_at``, so any copy gives the other fields.
+    Repeats should be identical except for ``arrived_at``; each field is taken
+    from the earliest delivery that carries it, so a damaged copy cannot blank it.
     """
+    def earliest(c):
+        return F.min_by(c, F.when(c.isNotNull(), F.col("arrived_at")))
+
     return feed.groupBy("seq").agg(
-        F.any_value("op").alias("op"),
-        F.any_value(F.col("source.db")).alias("db"),
-        F.any_value(F.col("source.table")).alias("tbl"),
-        F.any_value("before").alias("before"),
-        F.any_value("after").alias("after"),
-        F.any_value(F.col("source.ts_ms")).alias("commit_ms"),
+        earliest(F.col("op")).alias("op"),
+        earliest(F.col("source.db")).alias("db"),
+        earliest(F.col("source.table")).alias("tbl"),
+        earliest(F.col("before")).alias("before"),
+        earliest(F.col("after")).alias("after"),
+        earliest(F.col("source.ts_ms")).alias("commit_ms"),
         F.min("arrived_at").alias("first_arrived_at"),
         F.count(F.lit(1)).cast("int").alias("deliveries"),
     )

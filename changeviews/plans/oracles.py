@@ -173,9 +173,12 @@ SELECT DISTINCT seq, tbl, op, reason, CASE WHEN op = 'd' THEN before ELSE after
 FROM checked WHERE reason IS NOT NULL"""
 
 CDC_DEDUPE = """
-SELECT seq, any_value(op) AS op, any_value(struct_extract(source, 'db')) AS db,
-       any_value(struct_extract(source, 'table')) AS tbl, any_value(before) AS before, any_value(after) AS after,
-       any_value(struct_extract(source, 'ts_ms')) AS commit_ms, min(arrived_at) AS first_arrived_at,
+SELECT seq, arg_min(op, arrived_at) FILTER (WHERE op IS NOT NULL) AS op,
+       arg_min(struct_extract(source, 'db'), arrived_at) AS db,
+       arg_min(struct_extract(source, 'table'), arrived_at) AS tbl,
+       arg_min(before, arrived_at) FILTER (WHERE before IS NOT NULL) AS before,
+       arg_min(after, arrived_at) FILTER (WHERE after IS NOT NULL) AS after,
+       arg_min(struct_extract(source, 'ts_ms'), arrived_at) AS commit_ms, min(arrived_at) AS first_arrived_at,
        CAST(count(*) AS INTEGER) AS deliveries
 FROM change_feed GROUP BY seq"""
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeviews import storage
-from changeviews.operators import changes, history, monitor, quality, reconcile, reorder, upsert
+from changeviews.operators import changes, history, maintain, monitor, quality, reconcile, reorder, upsert
 from changeviews.sources.feed import allow_list, read_feed, read_table
 from changeviews.tables import CUSTOMER, DAY_MS, ORDER, PREFERENCE, TABLES
 # End of the feed's year (2026-01-01 00:00 UTC): the reference time for reminders.
@@ -212,6 +212,14 @@ def reorder_view_accumulating(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_table(shop.accumulating, f"{folder}/customer_reorder_tab")
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the relational view fresh by applying the feed in daily arrival batches,
+    recomputing only the customers each batch affects."""
+    shop = ShopFeed(spark, data_dir)
+    folder = storage.run_folder(spark, "refresh")
+    return maintain.refresh_by_arrival_day(spark, folder, shop.snapshots, shop.feed)
+
+
 def reorder_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accumulating state right after each order or preference change."""
     return reorder.running_metrics(ShopFeed(spark, data_dir).history)
