@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from changeviews import storage
 from changeviews.operators import changes, history, maintain, monitor, quality, reconcile, reorder, upsert
+import uuid
+
+from changeviews.sources import jdbc
 from changeviews.sources.feed import allow_list, read_feed, read_table
 from changeviews.tables import CUSTOMER, DAY_MS, ORDER, PREFERENCE, TABLES
 # End of the feed's year (2026-01-01 00:00 UTC): the reference time for reminders.
@@ -444,6 +447,33 @@ def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_table(out, f"{folder}/generation=1")
 
 
+def jdbc_upsert(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "customer_reorder_tab",
+                properties: dict[str, str] | None = None, batches: int = 4) -> DataFrame:
+    """Write the relational view into a keyed database table.
+
+    The table is first loaded with the snapshot view; then the rows that changed
+    (inserts, updates, deletes) are merged in ``batches`` batches, split by key
+    hash, each staged by executors and merged in one transaction. Returns the
+    table read back. Without ``url`` an in-memory embedded Derby database private
+    to this process is used.
+    """
+    if url is None:
+        url = f"jdbc:derby:memory:changeviews_{uuid.uuid4().hex[:12]};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", **(properties or {})}
+    shop = ShopFeed(spark, data_dir)
+    old = reorder.relational_view(*[shop.snapshots[t] for t in (CUSTOMER, ORDER, PREFERENCE)])
+    cols = list(old.columns)
+    jdbc.ensure_tables(spark, url, table, properties=properties)
+    jdbc.merge_batch(spark, url, table, "customer_id", cols[1:], 0,
+                     old.withColumn("change", F.lit("insert")), properties)
+    delta = upsert.row_changes(old, shop.relational(), "customer_id")
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(batches))
+    for b in range(batches):
+        jdbc.merge_batch(spark, url, table, "customer_id", cols[1:], b + 1, delta.filter(part == b), properties)
+    return jdbc.read_table(spark, url, table, "customer_id", properties).select(
+        *[F.col(c.upper()).alias(c) for c in cols])
+
+
 # -- reconciliation ----------------------------------------------------------
 
 
