@@ -55,13 +55,19 @@ class ShopFeed:
 
     @cached_property
     def decoded_all(self) -> DataFrame:
-        """Valid changes with repeats kept: enough wherever the latest version wins."""
-        return changes.decode_all(self.allowed)
+        """Valid changes with repeats kept: enough wherever the latest version wins.
+
+        Written once under the checkpoint folder and read back, so a job that
+        builds several tables from the changes parses the JSON images only once
+        (and a lost executor recomputes from the written table, not the feed).
+        """
+        path = f"{storage.run_folder(self.spark, 'changes')}/decoded"
+        return storage.write_table(changes.decode_all(self.allowed), path)
 
     @cached_property
     def decoded(self) -> DataFrame:
         """Valid changes, one per seq."""
-        return changes.decode(self.allowed)
+        return changes.one_per_seq(self.decoded_all.select(changes.DECODED_COLUMNS + ["a_channel"]))
 
     @cached_property
     def invalid(self) -> DataFrame:
