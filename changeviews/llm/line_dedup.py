@@ -53,7 +53,7 @@ def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
     keyed = signature.select("h", F.explode(F.array(*bands)).alias("band"))
     bucket = Window.partitionBy("band").orderBy("h")
     partners = F.array_compact(F.array(F.first("h").over(bucket), *(F.lead("h", i).over(bucket) for i in range(1, NEXT + 1))))
-    pairs = (keyed.select("h", F.explode(partners).alias("other")).where("h != other")
+    pairs = (keyed.select("h", partners.alias("others")).select("h", F.explode("others").alias("other")).where("h != other")
              .select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b")).distinct())
     pairs = storage.write_table(pairs, f"{folder}/pairs")
     wanted = storage.write_table(pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct(), f"{folder}/wanted")
