@@ -3,8 +3,8 @@
 Three patterns find values assigned to telling names, access keys and long hexadecimal strings.
 Further strings are judged by two character models, one of random strings and one of ordinary
 identifiers: a long run of letters and digits counts as a secret if the first explains it much
-better. The random samples are made by hashing numbers; the ordinary ones are the runs found in a
-bounded sample of the documents, without what the patterns find.
+better. The random samples are made by hashing numbers; the ordinary ones are runs that stand in two
+documents or more of a bounded sample, as a secret seldom does, without what the patterns find.
 
 Positions count characters, the end excluded. Defined results: a null text is empty; rows are
 scanned each for itself, and extra columns stay.
@@ -72,7 +72,8 @@ def random_ratios(docs: DataFrame) -> Column:
     for _, pattern, group, least in PATTERNS:
         plain = F.regexp_replace(plain, searchable(pattern, group, least), " ")
     ordinary = docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select(
-        F.explode(F.regexp_extract_all(plain, F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("text"), F.lit(False).alias("random"))
+        F.explode(F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0)))).alias("text"))
+    ordinary = ordinary.groupBy("text").count().where("count > 1").select("text", F.lit(False).alias("random"))
     digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
     strings = spark.range(SAMPLE_STRINGS).select(
         F.explode(F.array(digest, F.base64(F.unhex(digest)), F.upper(F.conv(F.substring(digest, 1, 15), 16, 36)))).alias("text"), F.lit(True).alias("random"))

@@ -5,6 +5,9 @@ belongs to all filters whose direction it exceeds a threshold with; the structur
 them without trying every direction. Similar vectors share filters, so vectors are joined on
 them, and the exact cosine decides. Each pair counts in the first filter that its vectors share.
 
+A pair just above the least cosine may share no filter: about one in fifty such links is missed, which
+seldom parts a component. ``FILTERS`` trades this against time.
+
 Equal vectors form a class that is compared once. Large filters are cut into blocks, and a task
 compares two blocks. The code grows with the table, so that a filter keeps about the same size.
 
