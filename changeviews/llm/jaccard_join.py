@@ -35,7 +35,6 @@ from changeviews.llm.components import components, local_roots
 INSIDE = ~np.isin(np.arange(256), [32, *range(9, 14)])
 COUNTERS = 1 << 20  # for the frequency of shingles, shared by those with equal hash ends
 PART = 1 << 14  # counters in a row
-BUCKETS = 64  # coarse counts of a document's shingles
 REGION_ROWS = 4096
 FAMILY_BYTES = 4 << 20
 LEAF = 256
@@ -86,6 +85,16 @@ def first_pivots(sets: np.ndarray, starts: np.ndarray, counts: np.ndarray, perce
     return sets[order][first], owner[first]
 
 
+def coarse_buckets(percent: int) -> int:
+    """How many coarse counts to keep for a document's shingles.
+
+    By chance alone the counts of two documents of n shingles differ by about the root of n times the
+    buckets. The less similarity is asked for, the more buckets it takes for that to show in long documents.
+    """
+    least = 20_000 * ((100 - percent) / (100 + percent)) ** 2
+    return 1 << max(6, round(least).bit_length())
+
+
 def may_link(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, coarse: np.ndarray, percent: int) -> np.ndarray:
     """False where sizes or coarse counts show that two sets differ too much."""
     total = sizes[a] + sizes[b]
@@ -158,7 +167,7 @@ def similar(docs: DataFrame, k: int, percent: int) -> DataFrame:
     Two documents link if the intersection of their sets has at least ``percent`` of the union's size.
     """
     spark, folder = docs.sparkSession, storage.run_folder(docs.sparkSession, "jaccard")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs, buckets = docs.select(F.col("doc_id").cast("long"), "text"), coarse_buckets(percent)
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
@@ -166,11 +175,11 @@ def similar(docs: DataFrame, k: int, percent: int) -> DataFrame:
             sets, starts = shingle_sets(batch.column("text"), k)
             counts += np.bincount(sets & np.uint64(COUNTERS - 1), minlength=COUNTERS).astype(np.uint32)
             sizes = np.diff(starts)
-            bucket = np.repeat(np.arange(len(sizes)), sizes) * BUCKETS + (sets >> np.uint64(40)).astype(np.int64) % BUCKETS
-            coarse = np.minimum(np.bincount(bucket, minlength=len(sizes) * BUCKETS), 255).astype(np.uint8).tobytes()
+            bucket = np.repeat(np.arange(len(sizes)), sizes) * buckets + (sets >> np.uint64(40)).astype(np.int64) % buckets
+            coarse = np.minimum(np.bincount(bucket, minlength=len(sizes) * buckets), 255).astype(np.uint8).tobytes()
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n": sizes, "class": pa.array(classes(sets, starts), pa.binary()),
-                "coarse": pa.array([coarse[i : i + BUCKETS] for i in range(0, len(coarse), BUCKETS)], pa.binary()),
+                "coarse": pa.array([coarse[i : i + buckets] for i in range(0, len(coarse), buckets)], pa.binary()),
                 "part": pa.nulls(len(sizes), pa.int32()), "counts": pa.nulls(len(sizes), pa.binary())})
         parts = COUNTERS // PART
         yield pa.RecordBatch.from_pydict({
@@ -236,7 +245,7 @@ def similar(docs: DataFrame, k: int, percent: int) -> DataFrame:
     def candidates(table: pa.Table, region: np.ndarray) -> pa.RecordBatch:
         ids, node = np.unique(table["first_id"].to_numpy(), return_inverse=True)
         sizes = table["n"].to_numpy()
-        coarse = np.frombuffer(b"".join(table["coarse"].to_pylist()), np.uint8).reshape(-1, BUCKETS)
+        coarse = np.frombuffer(b"".join(table["coarse"].to_pylist()), np.uint8).reshape(-1, buckets)
         number = np.cumsum(np.append(0, (region[:, 1:] != region[:, :-1]).any(axis=0)))
         last, row, step, found = np.searchsorted(number, number, "right"), np.arange(len(number)), 1, []
         while len(row := row[row + step < last[row]]):
