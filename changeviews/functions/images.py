@@ -42,6 +42,27 @@ def typed(prefix: str, c: str) -> str:
     return f"_{prefix}val_{c}"
 
 
+def _in_array(text: Column) -> Column:
+    """``text`` parsed as the content of an array: the parser stops after the first
+    value, so on its own it would accept anything that follows an object."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _one_object(text: Column, parsed: Column) -> Column:
+    """True if ``text`` is one JSON object with nothing but white space around it.
+
+    A text that closes the array itself is parsed again as a field's value, where
+    the same bracket is an error."""
+    closes_array = text.rlike(r"\}\s*\]")
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return (
+        parsed.isNotNull()
+        & F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
+        & F.variant_get(parsed, "$[1]", "variant").isNull()
+        & (~closes_array | as_field.isNotNull())
+    )
+
+
 def with_checked_images(df: DataFrame, images: dict[str, str], optional: dict[str, str] | None = None) -> DataFrame:
     """Add, for each ``prefix -> text column`` in ``images``: the image's problem
     for the record's table (``_{prefix}problem``, null when valid) and every
@@ -51,15 +72,13 @@ def with_checked_images(df: DataFrame, images: dict[str, str], optional: dict[st
     they are null where absent or of another kind."""
     keep = [F.col(c) for c in df.columns]
     extra = dict(optional or {})
-    parsed = df.select(*keep, *[F.try_parse_json(F.col(t)).alias(f"_{p}v") for p, t in images.items()])
+    parsed = df.select(*keep, *[_in_array(F.col(t)).alias(f"_{p}v") for p, t in images.items()])
     fields = parsed.select(
         *keep,
         *[F.col(f"_{p}v") for p in images],
-        # Valid JSON whose first non-blank character is a brace is an object.
-        *[(F.col(f"_{p}v").isNotNull() & F.ltrim(F.col(images[p])).startswith("{")).alias(f"_{p}object")
-          for p in images],
-        *[F.variant_get(F.col(f"_{p}v"), f"$.{c}", "variant").alias(_raw(p, c)) for p in images for c in FIELDS],
-        *[F.try_variant_get(F.col(f"_{p}v"), f"$.{c}", SQL_TYPES[k]).alias(typed(p, c))
+        *[_one_object(F.col(images[p]), F.col(f"_{p}v")).alias(f"_{p}object") for p in images],
+        *[F.variant_get(F.col(f"_{p}v"), f"$[0].{c}", "variant").alias(_raw(p, c)) for p in images for c in FIELDS],
+        *[F.try_variant_get(F.col(f"_{p}v"), f"$[0].{c}", SQL_TYPES[k]).alias(typed(p, c))
           for p in images for c, k in extra.items()],
     )
     shaped = fields.select(

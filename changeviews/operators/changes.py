@@ -61,16 +61,48 @@ def _decoded_columns(extra: tuple[str, ...]) -> list:
     return cols + [F.col(e) for e in extra]
 
 
+def _checked_columns() -> list:
+    channel = F.when((F.col("tbl") == ORDER) & F.col("_aproblem").isNull(), F.col(typed("a", "channel")))
+    return _decoded_columns(("arrived_at",)) + [channel.alias("a_channel")]
+
+
+def check_all(allowed: DataFrame) -> DataFrame:
+    """Every allowed record with its verdict, repeats kept.
+
+    Valid records have the columns of ``decode_all`` and a null ``reason``; rejected
+    ones have a ``reason`` and, as ``record``, the image text exactly as received.
+    Write this once where both the changes and the quarantine are wanted.
+    """
+    image = F.when(F.col("op") == F.lit("d"), F.col("before")).otherwise(F.col("after"))
+    record = F.when(F.col("reason").isNotNull(), image)
+    return _checked(allowed).select(*_checked_columns(), "reason", record.alias("record"))
+
+
+def valid(checked: DataFrame) -> DataFrame:
+    """The typed changes of a written ``check_all`` table, repeats kept."""
+    return checked.filter(F.col("reason").isNull()).drop("reason", "record")
+
+
+def quarantine(checked: DataFrame) -> DataFrame:
+    """One row per change that no delivery carried intact: seq, tbl, op, reason, record.
+
+    ``checked`` is a written ``check_all`` table. A change with one good copy is
+    decoded, so its damaged copies are left out; of several bad copies the earliest counts.
+    Unknown op letters with a good image are not invalid; they count as updates.
+    """
+    good = checked.filter(F.col("reason").isNull()).select("seq")
+    bad = checked.filter(F.col("reason").isNotNull()).join(good, "seq", "left_anti")
+    first = bad.groupBy("seq").agg(F.min(F.struct("arrived_at", "tbl", "op", "reason", "record")).alias("r"))
+    return first.select("seq", "r.tbl", "r.op", "r.reason", "r.record")
+
+
 def decode_all(allowed: DataFrame) -> DataFrame:
     """Typed changes for every valid allowed record, repeats kept.
 
     Adds ``arrived_at`` and ``a_channel`` (an order image's sales channel as sent)
     to the decoded columns. The caller removes repeats where they matter.
     """
-    chk = _checked(allowed)
-    channel = F.when((F.col("tbl") == ORDER) & F.col("_aproblem").isNull(), F.col(typed("a", "channel")))
-    cols = _decoded_columns(("arrived_at",)) + [channel.alias("a_channel")]
-    return split_checked(chk, F.col("reason").isNull(), cols)
+    return split_checked(_checked(allowed), F.col("reason").isNull(), _checked_columns())
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:
@@ -83,23 +115,6 @@ def decode(allowed: DataFrame) -> DataFrame:
     return one_per_seq(decode_all(allowed).select(DECODED_COLUMNS + ["a_channel"]))
 
 
-def invalid_records(allowed: DataFrame) -> DataFrame:
-    """Every allowed record that cannot be decoded, repeats kept.
-
-    Columns: seq, tbl, op, reason, record (the image text exactly as received).
-    Unknown op letters with a good image are not invalid; they count as updates.
-    """
-    chk = _checked(allowed)
-    record = F.when(F.col("op") == F.lit("d"), F.col("before")).otherwise(F.col("after"))
-    cols = [F.col("seq"), F.col("tbl"), F.col("op"), F.col("reason"), record.alias("record")]
-    return split_checked(chk, F.col("reason").isNotNull(), cols)
-
-
-def invalid_changes(allowed: DataFrame) -> DataFrame:
-    """Quarantine: one row per undecodable allowed record (per seq)."""
-    return one_per_seq(invalid_records(allowed))
-
-
 def drop_deletes(decoded: DataFrame) -> DataFrame:
     """Accumulating mode keeps only changes that carry a new row."""
     return decoded.filter(F.col("op") != F.lit("d"))

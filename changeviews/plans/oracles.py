@@ -170,7 +170,7 @@ SELECT seq, tbl, op, key, is_create, commit_ms, a_id, a_first_name, a_last_name,
 
 CDC_INVALID = f"""WITH {_ALLOWED},{_CHECKED}
 SELECT DISTINCT seq, tbl, op, reason, CASE WHEN op = 'd' THEN before ELSE after END AS record
-FROM checked WHERE reason IS NOT NULL"""
+FROM checked WHERE reason IS NOT NULL AND seq NOT IN (SELECT seq FROM checked WHERE reason IS NULL)"""
 
 CDC_DEDUPE = """
 SELECT seq, arg_min(op, arrived_at) FILTER (WHERE op IS NOT NULL) AS op,

@@ -54,15 +54,20 @@ class ShopFeed:
         return allow_list(self.feed)
 
     @cached_property
-    def decoded_all(self) -> DataFrame:
-        """Valid changes with repeats kept: enough wherever the latest version wins.
+    def checked(self) -> DataFrame:
+        """Every allowed record, typed or rejected.
 
         Written once under the checkpoint folder and read back, so a job that
-        builds several tables from the changes parses the JSON images only once
-        (and a lost executor recomputes from the written table, not the feed).
+        needs the changes several times and the quarantine parses the JSON images only
+        once (and a lost executor recomputes from the written table, not the feed).
         """
-        path = f"{storage.run_folder(self.spark, 'changes')}/decoded"
-        return storage.write_table(changes.decode_all(self.allowed), path)
+        path = f"{storage.run_folder(self.spark, 'changes')}/checked"
+        return storage.write_table(changes.check_all(self.allowed), path)
+
+    @cached_property
+    def decoded_all(self) -> DataFrame:
+        """Valid changes with repeats kept: enough wherever the latest version wins."""
+        return changes.valid(self.checked)
 
     @cached_property
     def decoded(self) -> DataFrame:
@@ -71,7 +76,7 @@ class ShopFeed:
 
     @cached_property
     def invalid(self) -> DataFrame:
-        return changes.invalid_changes(self.allowed)
+        return changes.quarantine(self.checked)
 
     @cached_property
     def history(self) -> DataFrame:
