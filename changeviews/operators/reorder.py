@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from changeviews.functions.time import day_number, forecast, positive_forecast
 from changeviews.operators.scan import bucket_of, bucket_width
-from changeviews.tables import CUSTOMER, ORDER, PREFERENCE, VIEW_COLUMNS
+from changeviews.tables import CUSTOMER, ORDER, PREFERENCE
 
 
 def order_stats(orders: DataFrame) -> DataFrame:
@@ -42,6 +42,12 @@ def relational_view(customers: DataFrame, orders: DataFrame, preferences: DataFr
         .join(stats, "customer_id", "left")
         .join(prefs, "customer_id", "left")
     )
+    return view_rows(joined)
+
+
+def view_rows(joined: DataFrame) -> DataFrame:
+    """Relational view rows of customers with their names, live orders ``n`` (null if none), latest
+    order time ``last`` and reorder interval ``freq``."""
     has_order = F.col("n").isNotNull()
     last = F.coalesce(F.col("last"), F.lit(0).cast("long"))
     return joined.select(
@@ -105,10 +111,6 @@ def accumulating_view(history: DataFrame) -> DataFrame:
     )
 
 
-def view_columns(df: DataFrame) -> DataFrame:
-    return df.select(*VIEW_COLUMNS)
-
-
 def running_metrics(history: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """Per-event accumulating metrics: the customer's state right after each
     non-delete order or preference change of the feed (``seq > 0``), in seq order.
