@@ -224,3 +224,27 @@ def current_rows(snapshot: DataFrame, decoded: DataFrame, table: str, extra: tup
 def live(current: DataFrame, table: str) -> DataFrame:
     """The live rows of a current table, tombstones left out."""
     return current.filter(~F.col("deleted")).select(*TABLES[table].column_names)
+
+
+def between_snapshots(stored: DataFrame, fresh: DataFrame, table: str) -> DataFrame:
+    """The net changes that lead from one state of ``table`` to a later one: ``op`` c, u or d per
+    differing key, with the row after (``a_``) and before (``b_``) in the columns of decoded changes."""
+    spec = TABLES[table]
+    old = stored.select(F.col(spec.key).alias("key"), F.struct(*spec.column_names).alias("b"))
+    new = fresh.select(F.col(spec.key).alias("key"), F.struct(*spec.column_names).alias("a"))
+    op = F.when(F.col("b").isNull(), F.lit("c")).when(F.col("a").isNull(), F.lit("d")).otherwise(F.lit("u"))
+
+    def fields(side: str, columns) -> list:
+        return [(F.col(side)[c] if c in spec.column_names else F.lit(None)).cast(kind).alias(f"{side}_{c}") for c, kind in columns]
+
+    return old.join(new, "key", "full").filter(~F.col("a").eqNullSafe(F.col("b"))).select(
+        F.lit(table).alias("tbl"), F.col("key").cast("long").alias("key"), op.alias("op"),
+        *fields("a", AFTER_COLUMNS), *fields("b", BEFORE_COLUMNS))
+
+
+def apply_missed(stored: DataFrame, missed: DataFrame, table: str) -> DataFrame:
+    """``stored`` with the changes of ``between_snapshots`` applied."""
+    spec = TABLES[table]
+    kept = stored.join(missed.select(F.col("key").alias(spec.key)), spec.key, "left_anti")
+    new = missed.filter(F.col("op") != F.lit("d")).select(*[F.col(f"a_{c}").alias(c) for c in spec.column_names])
+    return kept.select(*spec.column_names).unionByName(new)

@@ -52,6 +52,18 @@ def mismatches(
     ).filter(F.col("column").isNotNull())
 
 
+def two_sided_summary(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """One row: compared (expected rows), differing, not_found and unexpected (rows only in the actual table).
+
+    ``found`` holds what ``upsert.row_changes(expected, actual, key)`` lists."""
+    def count(change: str, name: str):
+        return F.count_if(F.col("change") == change).alias(name)
+
+    counts = found.agg(count("update", "differing"), count("delete", "not_found"), count("insert", "unexpected"))
+    compared = F.lit(expected.count()).cast("long").alias("compared")
+    return counts.select(compared, "differing", "not_found", "unexpected")
+
+
 def summary(expected: DataFrame, found: DataFrame) -> DataFrame:
     """One row: compared (expected rows), mismatches, not_found and differing."""
     tagged = expected.select(F.lit(True).alias("_expected"), F.lit(None).cast("string").alias("column"))

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from changeviews import storage
 from changeviews.operators import changes, history, maintain, monitor, quality, reconcile, reorder, upsert
-import uuid
-
 from changeviews.sources import jdbc
 from changeviews.sources.feed import allow_list, read_feed, read_table
-from changeviews.tables import CUSTOMER, DAY_MS, ORDER, PREFERENCE, TABLES
+from changeviews.tables import CUSTOMER, DAY_MS, ORDER, PREFERENCE, TABLES, VIEW_COLUMNS, VIEW_PARTS
+
 # End of the feed's year (2026-01-01 00:00 UTC): the reference time for reminders.
 FEED_END_MS = 1_767_225_600_000
 # Mid-year point (2025-07-01 00:00 UTC) for point-in-time views and backtests.
@@ -469,20 +468,58 @@ def jdbc_upsert(spark: SparkSession, data_dir: str, url: str | None = None, tabl
     to this process is used.
     """
     if url is None:
-        url = f"jdbc:derby:memory:changeviews_{uuid.uuid4().hex[:12]};create=true"
-        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", **(properties or {})}
+        url, private = jdbc.private_database()
+        properties = private | (properties or {})
     shop = ShopFeed(spark, data_dir)
-    old = reorder.relational_view(*[shop.snapshots[t] for t in (CUSTOMER, ORDER, PREFERENCE)])
-    cols = list(old.columns)
+    folder = storage.run_folder(spark, "view")
+    old = _stored_snapshot_view(spark, shop, folder)
+    cols = VIEW_COLUMNS[1:]
     jdbc.ensure_tables(spark, url, table, properties=properties)
-    jdbc.merge_batch(spark, url, table, "customer_id", cols[1:], 0,
-                     old.withColumn("change", F.lit("insert")), properties)
-    delta = upsert.row_changes(old, shop.relational(), "customer_id")
+    jdbc.merge_batch(spark, url, table, "customer_id", cols, 0, old.withColumn("change", F.lit("insert")), properties)
+    delta = storage.write_table(upsert.row_changes(old, shop.relational(), "customer_id"), f"{folder}/changes")
     part = F.pmod(F.xxhash64("customer_id"), F.lit(batches))
     for b in range(batches):
-        jdbc.merge_batch(spark, url, table, "customer_id", cols[1:], b + 1, delta.filter(part == b), properties)
-    return jdbc.read_table(spark, url, table, "customer_id", properties).select(
-        *[F.col(c.upper()).alias(c) for c in cols])
+        jdbc.merge_batch(spark, url, table, "customer_id", cols, b + 1, delta.filter(part == b), properties)
+    return jdbc.read_view(spark, url, table, properties)
+
+
+def mysql_view_script(spark: SparkSession, data_dir: str, table: str = "customer_reorder_tab") -> DataFrame:
+    """The accumulating view as MySQL upsert statements, for a server that the job can't reach.
+
+    One statement per customer for the names and one for the metrics, each where a change carries them."""
+    shop = ShopFeed(spark, data_dir)
+    owner = F.when(F.col("tbl") == CUSTOMER, F.col("key")).otherwise(F.col("a_customer_id"))
+    part = F.when(F.col("tbl") == CUSTOMER, F.lit("names")).otherwise(F.lit("metrics"))
+    seen = changes.drop_deletes(shop.history).select(owner.alias("customer_id"), part.alias("part")).distinct()
+    rows = shop.accumulating.join(seen, "customer_id")
+    names, metrics = (jdbc.mysql_upsert(table, "customer_id", VIEW_PARTS[p], rows) for p in ("names", "metrics"))
+    return rows.select("customer_id", "part", F.when(F.col("part") == "names", names).otherwise(metrics).alias("statement"))
+
+
+def log_gap_repair(spark: SparkSession, data_dir: str, lost_from_ms: int = MID_YEAR_MS) -> DataFrame:
+    """Replace log that was purged before it was read: the changes, deletes included, that lead
+    from the stored tables to a fresh snapshot.
+
+    The stored tables end where the log is lost; the tables over the whole feed stand for the fresh snapshot.
+    Also writes the repaired tables and the view over them."""
+    shop = ShopFeed(spark, data_dir)
+    folder = storage.run_folder(spark, "repair")
+    known = shop.decoded_all.filter(F.col("commit_ms") < lost_from_ms)
+    found, repaired = [], {}
+    for t in TABLES:
+        stored = storage.write_table(shop.live(t, known), f"{folder}/stored/{t}")
+        fresh = storage.write_table(shop.live(t), f"{folder}/fresh/{t}")
+        missed = storage.write_table(changes.between_snapshots(stored, fresh, t), f"{folder}/missed/{t}")
+        repaired[t] = storage.write_table(changes.apply_missed(stored, missed, t), f"{folder}/repaired/{t}")
+        found.append(missed)
+    old = storage.write_table(reorder.relational_view(*[spark.read.parquet(f"{folder}/stored/{t}")
+                                                        for t in (CUSTOMER, ORDER, PREFERENCE)]), f"{folder}/view/generation=0")
+    new = reorder.relational_view(*[repaired[t] for t in (CUSTOMER, ORDER, PREFERENCE)])
+    delta = storage.write_table(upsert.row_changes(old, new, "customer_id"), f"{folder}/view_changes")
+    gone = F.col("change") == "delete"
+    storage.write_table(upsert.upsert(old, delta.filter(~gone), "customer_id", delta.filter(gone).select("customer_id")),
+                        f"{folder}/view/generation=1")
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
 # -- reconciliation ----------------------------------------------------------

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -99,6 +98,8 @@ VIEW_COLUMNS = [
     "last_order_time",
     "expected_next_order_time",
 ]
+# The view's columns by the changes that feed them: customers, and orders with preferences.
+VIEW_PARTS = {"names": VIEW_COLUMNS[1:3], "metrics": VIEW_COLUMNS[3:]}
 VIEW_SCHEMA = StructType(
     [
         StructField("customer_id", LongType()),
@@ -109,5 +110,3 @@ VIEW_SCHEMA = StructType(
         StructField("expected_next_order_time", LongType()),
     ]
 )
-
-BOOL = BooleanType()
