@@ -2,12 +2,14 @@
 
 On a cluster ``spark.checkpoint.dir`` names a shared folder that every executor can
 reach; jobs write their current tables, views and stream checkpoints below it, so a
-lost executor never takes state with it. When the setting is absent (a local
-session), a private folder is made once and recorded on the session.
+lost executor never takes state with it. When the setting is absent, a local session
+gets a private folder, made once and recorded on it; on a cluster that is an error,
+because each executor would write to its own disk.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -19,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="changeviews-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir()
