@@ -8,8 +8,9 @@ joins what is linked. Of each component the first line by document and place sta
 
 Only lines of ``LEAST_CHARS`` or more count: short ones repeat without being copies.
 
-In a band's bucket each line is compared with the first line and with the next few, so a bucket
-of any size costs in proportion to its lines; buckets of up to ``NEXT`` + 1 lines are compared fully.
+In a band's bucket each line is compared with the first line and with the next few. Where that leaves
+a crowded bucket with lines of several components, these are compared with all lines that share one
+of their rarest shingles, which no similar line lacks. Large groups are compared in blocks.
 
 Defined results: a null text stays null; documents without an id keep all their lines; rows that
 repeat a ``doc_id`` count as one document; extra columns stay.
@@ -22,12 +23,14 @@ from pyspark.sql import functions as F
 
 from changeviews import storage
 from changeviews.llm.components import components
+from changeviews.llm.jaccard_join import in_blocks
 
 LEAST_CHARS = 30
 SHINGLE = r"(?<![A-Za-z0-9])(?=(\S.{0,9}))"
 BANDS, ROWS = 7, 3
 PERCENT = 80
 NEXT = 4
+BLOCK_ROWS = 4096
 BROADCAST_ROWS = 1_000_000  # ids or short lists sent to all executors; beyond it both sides are shuffled
 
 
@@ -42,10 +45,51 @@ def small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
 
 
+def linked(pairs: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose lines share enough of their shingles."""
+    pairs = storage.write_table(pairs.distinct(), f"{folder}/pairs")
+    wanted = storage.write_table(pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct(), f"{folder}/wanted")
+    sets = storage.write_table(shingle_sets(lines, wanted), f"{folder}/sets")
+    both = (pairs.join(sets.select(F.col("h").alias("a"), F.col("set").alias("x")), "a")
+            .join(sets.select(F.col("h").alias("b"), F.col("set").alias("y")), "b"))
+    common = F.size(F.array_intersect("x", "y"))
+    found = both.where(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return storage.write_table(found, f"{folder}/links")
+
+
+def shingle_sets(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``h`` and the ``set`` of all shingles, hashed, for the lines in ``wanted``."""
+    shingles = F.regexp_extract_all("line", F.lit(SHINGLE), F.lit(1))
+    return (lines.join(small(wanted), "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"))
+            .select("h", F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))).alias("set")))
+
+
+def sharing_rare_shingles(sets: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of different components that can be similar, for rows of ``h``, ``component`` and ``set``.
+
+    Similar sets share one of their rarest shingles, of which each set needs one more than a partner may lack.
+    """
+    each = sets.select("h", "component", F.size("set").alias("n"), F.explode("set").alias("s"))
+    shared = each.groupBy("s").agg(F.count("*").alias("rows")).where("rows > 1")
+    ranked = each.join(shared, "s").groupBy("h", "component", "n").agg(F.sort_array(F.collect_list(F.struct("rows", "s"))).alias("ranked"))
+    # Shingles that no other line has are the rarest, so they come off the number needed.
+    needed = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - (F.col("n") - F.size("ranked"))
+    first = ranked.withColumn("needed", needed.cast("int")).where("needed > 0").select(
+        "h", "component", "n", F.explode(F.slice("ranked", F.lit(1), F.col("needed"))["s"]).alias("s"))
+    of_shingle = Window.partitionBy("s")
+    first = first.withColumns({
+        "blocks": F.ceil(F.count("*").over(of_shingle) / BLOCK_ROWS),
+        "mixed": F.min("component").over(of_shingle) != F.max("component").over(of_shingle)}).where("mixed")
+    cells = in_blocks(first, "blocks", "h").select("s", "one", "two", "h", "component", "n")
+    others = cells.select("s", "one", "two", *(F.col(x).alias(f"other_{x}") for x in ("h", "component", "n")))
+    near = 100 * F.least("n", "other_n") >= PERCENT * F.greatest("n", "other_n")
+    return cells.join(others, ["s", "one", "two"]).where((F.col("component") < F.col("other_component")) & near).select(
+        F.least("h", "other_h").alias("a"), F.greatest("h", "other_h").alias("b"))
+
+
 def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Links ``a``, ``b`` between the hashes of different lines with similar shingles."""
-    shingles = F.regexp_extract_all("line", F.lit(SHINGLE), F.lit(1))
-    hashed = lines.select("h", F.explode(shingles).alias("s")).select("h", F.xxhash64("s").alias("s"))
+    hashed = lines.select("h", F.explode(F.regexp_extract_all("line", F.lit(SHINGLE), F.lit(1))).alias("s")).select("h", F.xxhash64("s").alias("s"))
     # Flipping bits puts the hashes into another order. The upper half of a minimum is enough to compare.
     masks = lines.sparkSession.range(BANDS * ROWS).select(F.xxhash64("id").alias("m")).collect()
     signature = hashed.groupBy("h").agg(*(F.min(F.col("s").bitwiseXOR(F.lit(m.m))).alias(f"m{i}") for i, m in enumerate(masks)))
@@ -53,17 +97,21 @@ def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
     keyed = signature.select("h", F.explode(F.array(*bands)).alias("band"))
     bucket = Window.partitionBy("band").orderBy("h")
     partners = F.array_compact(F.array(F.first("h").over(bucket), *(F.lead("h", i).over(bucket) for i in range(1, NEXT + 1))))
-    pairs = (keyed.select("h", partners.alias("others")).select("h", F.explode("others").alias("other")).where("h != other")
-             .select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b")).distinct())
-    pairs = storage.write_table(pairs, f"{folder}/pairs")
-    wanted = storage.write_table(pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct(), f"{folder}/wanted")
-    sets = (lines.join(small(wanted), "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"))
-            .select("h", F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))).alias("set")))
-    sets = storage.write_table(sets, f"{folder}/sets")
-    both = (pairs.join(sets.select(F.col("h").alias("a"), F.col("set").alias("x")), "a")
-            .join(sets.select(F.col("h").alias("b"), F.col("set").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b")
+    buckets = keyed.select("h", "band", partners.alias("others"), F.count("*").over(Window.partitionBy("band")).alias("n")).where("n > 1")
+    buckets = storage.write_table(buckets, f"{folder}/buckets")
+    pairs = buckets.select("h", F.explode("others").alias("other")).where("h != other").select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b"))
+    links = linked(pairs, lines, f"{folder}/first")
+
+    # Lines of a component need no further link, so a crowded bucket is done if it holds only one.
+    crowded = buckets.where(F.col("n") > NEXT + 1).select("h", "band")
+    crowded = crowded.join(components(links), F.col("h") == F.col("node"), "left").select("h", "band", F.coalesce("component", "h").alias("component"))
+    crowded = storage.write_table(crowded, f"{folder}/crowded")
+    parted = crowded.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    open_lines = storage.write_table(crowded.join(parted, "band", "left_semi").select("h", "component").distinct(), f"{folder}/open")
+    if open_lines.isEmpty():
+        return links
+    sets = storage.write_table(shingle_sets(lines, open_lines).join(open_lines, "h"), f"{folder}/open_sets")
+    return links.union(linked(sharing_rare_shingles(sets), lines, f"{folder}/rest"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -122,6 +122,21 @@ def test_similar_lines_stay_once(spark):
     assert found[1].text.startswith(line) and found[1].h == 1
 
 
+def test_similar_lines_of_a_common_template_are_all_found(spark):
+    template, rng = prose(63, 40), np.random.default_rng(5)
+    orders = [changed(template, rng.choice(40, 5, replace=False).tolist()) for _ in range(60)]
+    lines = sorted({*orders, *(changed(x, [int(rng.integers(40))]) for x in orders)})
+    sets = [set(re.findall(line_dedup.SHINGLE, x)) for x in lines]
+    root = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and root[i] != root[j]:
+                root = [min(root[i], root[j]) if x in (root[i], root[j]) else x for x in root]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = line_dedup.without_repeated_lines(docs).where("lines_dropped = 0").select("doc_id").collect()
+    assert {r.doc_id for r in kept} == set(root) and 5 < len(set(root)) < len(lines)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     found = language_id.document_languages(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
