@@ -1,10 +1,10 @@
 """Removing lines that other documents, or the same one, have already said in nearly the same words.
 
-Lines are compared by character shingles. A shingle starts at every character, other than a blank,
-that doesn't follow an ASCII letter or digit: at each word, and at each letter of scripts that write
-without blanks. The smallest hashes of a line's shingles under several orders form its signature, bands of
-the signature bring similar lines together, the shingles themselves decide, and a union-find
-joins what is linked. Of each component the first line by document and place stays.
+Lines are compared by character shingles, one from each character other than a blank, so the whole line
+counts. The smallest hashes of some of them under several orders form a line's signature: those at the start of
+a word, at each letter of scripts that write without blanks, and further on in long words and numbers. Bands of
+the signature bring similar lines together, all shingles decide, and a union-find joins what is linked. Of each
+component the first line by document and place stays.
 
 Only lines of ``LEAST_CHARS`` or more count: short ones repeat without being copies.
 
@@ -26,7 +26,8 @@ from changeviews.llm.components import components
 from changeviews.llm.jaccard_join import in_blocks
 
 LEAST_CHARS = 30
-SHINGLE = r"(?<![A-Za-z0-9])(?=(\S.{0,9}))"
+SHINGLE = r"(?=(\S.{0,9}))"
+SIGNATURE_SHINGLE = r"(?:(?<![A-Za-z0-9])|(?<=[A-Za-z0-9]{10}))" + SHINGLE
 BANDS, ROWS = 7, 3
 PERCENT = 80
 NEXT = 4
@@ -89,7 +90,7 @@ def sharing_rare_shingles(sets: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Links ``a``, ``b`` between the hashes of different lines with similar shingles."""
-    hashed = lines.select("h", F.explode(F.regexp_extract_all("line", F.lit(SHINGLE), F.lit(1))).alias("s")).select("h", F.xxhash64("s").alias("s"))
+    hashed = lines.select("h", F.explode(F.regexp_extract_all("line", F.lit(SIGNATURE_SHINGLE), F.lit(1))).alias("s")).select("h", F.xxhash64("s").alias("s"))
     # Flipping bits puts the hashes into another order. The upper half of a minimum is enough to compare.
     masks = lines.sparkSession.range(BANDS * ROWS).select(F.xxhash64("id").alias("m")).collect()
     signature = hashed.groupBy("h").agg(*(F.min(F.col("s").bitwiseXOR(F.lit(m.m))).alias(f"m{i}") for i, m in enumerate(masks)))

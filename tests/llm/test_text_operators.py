@@ -137,6 +137,12 @@ def test_similar_lines_of_a_common_template_are_all_found(spark):
     assert {r.doc_id for r in kept} == set(root) and 5 < len(set(root)) < len(lines)
 
 
+def test_lines_that_differ_within_long_numbers_stay(spark):
+    lines = ["Invoice 100000000017 was paid in full", "Invoice 100000000018 was paid in full"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert sorted(r.text for r in line_dedup.without_repeated_lines(docs).collect()) == lines
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     found = language_id.document_languages(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
