@@ -6,7 +6,8 @@ a word, at each letter of scripts that write without blanks, and further on in l
 the signature bring similar lines together, all shingles decide, and a union-find joins what is linked. Of each
 component the first line by document and place stays.
 
-Only lines of ``LEAST_CHARS`` or more count: short ones repeat without being copies.
+Shorter lines than ``LEAST_CHARS`` are removed only if they repeat exactly and say something: at least two words,
+or a few letters of a script that writes without blanks. Lone marks and single words stay.
 
 In a band's bucket each line is compared with the first line and with the next few. Where that leaves
 a crowded bucket with lines of several components, these are compared with all lines that share one
@@ -26,6 +27,8 @@ from changeviews.llm.components import components
 from changeviews.llm.jaccard_join import in_blocks
 
 LEAST_CHARS = 30
+SEVERAL_WORDS = (r"[\p{L}\p{N}]\S*\s.*[\p{L}\p{N}]|\p{IsHan}{4}"
+                 r"|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{6}")
 SHINGLE = r"(?=(\S.{0,9}))"
 SIGNATURE_SHINGLE = r"(?:(?<![A-Za-z0-9])|(?<=[A-Za-z0-9]{10}))" + SHINGLE
 BANDS, ROWS = 7, 3
@@ -36,9 +39,10 @@ BROADCAST_ROWS = 1_000_000  # ids or short lists sent to all executors; beyond i
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``place``, ``line`` and its hash ``h``, for lines long enough to count."""
+    """``doc_id``, ``place``, ``line`` and its hash ``h``, for lines that count."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.withColumn("line", F.trim("line")).where(F.length("line") >= LEAST_CHARS).withColumn("h", F.xxhash64("line"))
+    counts = (F.length("line") >= LEAST_CHARS) | F.col("line").rlike(SEVERAL_WORDS)
+    return lines.withColumn("line", F.trim("line")).where(counts).withColumn("h", F.xxhash64("line"))
 
 
 def small(side: DataFrame) -> DataFrame:
@@ -119,7 +123,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` rid of repeated lines, and ``lines_dropped``."""
     folder = storage.run_folder(docs.sparkSession, "lines")
     lines = lines_of(docs)
-    groups = components(similar_lines(lines, folder))
+    groups = components(similar_lines(lines.where(F.length("line") >= LEAST_CHARS), folder))
     places = lines.select("doc_id", "place", "h").join(groups, F.col("h") == F.col("node"), "left").select(
         "doc_id", "place", F.coalesce("component", "h").alias("component"))
     places = storage.write_table(places, f"{folder}/places")
