@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from changeviews import storage
 from changeviews.llm import (
     jaccard_join, language_id, line_dedup, packing, phrase_index, secret_scan, token_files, url_filter, vector_dedup, warc,
@@ -157,6 +158,16 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert sum(r.lang == r.lang_pred for r in rows) > 0.97 * len(rows)
 
 
+def test_unlabelled_documents_are_kept_and_named(spark):
+    texts = [prose(1, 200), "the quick brown fox jumps over a lazy dog " * 5, prose(3, 9), "12 !?", None]
+    def languages(labels):
+        docs = spark.createDataFrame(list(zip(range(5), texts, labels)), "doc_id long, text string, lang string")
+        return {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+
+    assert languages([None] * 5) == {0: None, 1: None, 2: None}
+    assert languages(["aa", "bb", None, None, "aa"]) == {0: "aa", 1: "bb", 2: "aa"}
+
+
 def test_languages_of_odd_texts(spark):
     model = language_id.fit({"aa": prose(1, 200), "bb": "the quick brown fox jumps over a lazy dog " * 5})
     docs = spark.createDataFrame([(None,), ("",), ("12 !?",), (prose(3, 9),), ("quick dog over the fox",)], "text string")
