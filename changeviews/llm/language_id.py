@@ -6,8 +6,9 @@ Text of the same language repeats longer phrases, so the language that needs the
 phrases for each letter wins. The parse starts anew every ``STRIDE`` letters, which lets
 numpy walk all stretches of many texts at once.
 
-Learning is bounded: ``SAMPLE_ROWS`` documents a language, ``SAMPLE_CHARS`` characters of each.
-Prediction reads every text whole.
+Learning is bounded: every language gets ``SAMPLE_CHARS`` characters, in different pieces from anywhere in its
+texts. A smaller sample has shorter phrases, about as the logarithm of its size, so where a language has less
+text its count is scaled by that. Prediction reads every text whole.
 
 Defined results: ``und`` with score 0 for a null text or one without letters; ties go to the
 language first in the alphabet; without labelled text every document is ``und``.
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from changeviews.llm import texts as tx
 
 UNKNOWN = "und"
-SAMPLE_ROWS = 40
-SAMPLE_CHARS = 1000
+SAMPLE_CHARS = 40_000
+PIECE_CHARS = 1000
 STRIDE = 256
 
 BLANK, OTHER, END = 0, 1, 2  # classes before those of the letters
@@ -76,6 +77,7 @@ class Model:
     languages: list[str]
     classes: np.ndarray  # by code point
     automata: list[np.ndarray]
+    weights: np.ndarray  # of a phrase, by the size of the language's sample
 
 
 def fit(samples: dict[str, str]) -> Model:
@@ -86,7 +88,7 @@ def fit(samples: dict[str, str]) -> Model:
     classes = np.array([number.get(chr(c).lower(), OTHER) if chr(c).isalpha() else BLANK for c in range(0x110000)], np.uint16)
     languages = sorted(samples)
     automata = [suffix_automaton(squeezed(code_points(samples[x].encode()), classes), len(letters) + END + 1) for x in languages]
-    return Model(languages, classes, automata)
+    return Model(languages, classes, automata, np.log([len(samples[x]) + 1 for x in languages]))
 
 
 def code_points(data: bytes) -> np.ndarray:
@@ -143,9 +145,10 @@ def identify(model: Model, spark: SparkSession) -> Callable[[str], Column]:
                 out += [(UNKNOWN, 0.0)] * part.num_rows
                 continue
             counts, letters = phrases(model, part.column(0))
+            counts = counts * model.weights
             best = counts.argmin(axis=1)
             ranked = np.sort(counts, axis=1)
-            score = 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1) if counts.shape[1] > 1 else np.ones(len(counts))
+            score = 1 - ranked[:, 0] / ranked[:, 1] if counts.shape[1] > 1 else np.ones(len(counts))
             out += [(model.languages[b], s) if n else (UNKNOWN, 0.0) for b, s, n in zip(best.tolist(), score.tolist(), letters.tolist())]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in out], pa.string()), pa.array([x[1] for x in out], pa.float64())],
                                           fields=list(result))
@@ -153,16 +156,21 @@ def identify(model: Model, spark: SparkSession) -> Callable[[str], Column]:
     return F.arrow_udf(guess, "struct<lang:string,score:double>")
 
 
-def train(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> Model:
-    """Fit on a bounded sample of ``text`` by ``lang``, spread over the documents by a hash."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
-    sample = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .select("doc_id", "lang", F.substring("text", 1, chars).alias("text"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows))
-    samples: dict[str, str] = {}
-    for row in sorted(sample.collect(), key=lambda r: (r.lang, r.n)):
-        samples[row.lang] = f"{samples.get(row.lang, '')} {row.text}"
-    return fit(samples)
+def train(labelled: DataFrame, chars: int = SAMPLE_CHARS) -> Model:
+    """Fit on ``chars`` characters of ``text`` for each ``lang``, in different pieces picked by a hash."""
+    pieces = (labelled.where(F.col("lang").isNotNull())
+              .select("lang", F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))).alias("text"))
+              .where(F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("text")))
+    order = Window.partitionBy("lang").orderBy("key")
+    # A piece has a character or more, so no more than ``chars`` pieces are needed.
+    keys = pieces.select("lang", "key", F.length("text").alias("n")).distinct().withColumn("i", F.row_number().over(order)).where(F.col("i") <= chars)
+    needed = keys.withColumn("before", F.sum("n").over(order) - F.col("n")).where(F.col("before") < chars)
+    last = needed.groupBy("lang").agg(F.max("key").alias("last"))
+    sample = pieces.join(F.broadcast(last), "lang").where("key <= last").dropDuplicates(["lang", "key"])
+    samples: dict[str, list[str]] = {}
+    for row in sorted(sample.collect(), key=lambda r: (r.lang, r.key)):
+        samples.setdefault(row.lang, []).append(row.text)
+    return fit({lang: " ".join(texts)[:chars] for lang, texts in samples.items()})
 
 
 def held_out() -> Column:

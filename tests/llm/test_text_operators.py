@@ -158,6 +158,14 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert sum(r.lang == r.lang_pred for r in rows) > 0.97 * len(rows)
 
 
+def test_languages_learn_equal_amounts_from_different_pieces(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "fit", lambda samples: samples)
+    rows = [("aa", prose(70, 5000)), *[("bb", prose(71, 90))] * 60, *(("bb", prose(i, 90)) for i in range(100, 180)), ("cc", prose(72, 9)), ("cc", prose(72, 9))]
+    found = language_id.train(spark.createDataFrame([(i, *x) for i, x in enumerate(rows)], "doc_id long, lang string, text string"))
+    assert len(found["aa"]) == len(found["bb"]) == language_id.SAMPLE_CHARS and found["cc"] == prose(72, 9)
+    assert found["bb"].count(prose(71, 90)) <= 1
+
+
 def test_unlabelled_documents_are_kept_and_named(spark):
     texts = [prose(1, 200), "the quick brown fox jumps over a lazy dog " * 5, prose(3, 9), "12 !?", None]
     def languages(labels):
