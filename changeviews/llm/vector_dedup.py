@@ -1,12 +1,13 @@
 """Near-duplicate embeddings, found with spherical-cap filters.
 
-A filter is a direction put together from one random codeword for each half of the dimensions. A vector
+A filter is a direction put together from one random codeword for each half of the dimensions, after a random
+rotation that spreads every vector over both halves. A vector
 belongs to all filters whose direction it exceeds a threshold with; the structure of the code lists
 them without trying every direction. Similar vectors share filters, so vectors are joined on
 them, and the exact cosine decides. Each pair counts in the first filter that its vectors share.
 
-A pair just above the least cosine may share no filter: about one in fifty such links is missed, which
-seldom parts a component. ``FILTERS`` trades this against time.
+A pair just above the least cosine may share no filter. The threshold is set on random pairs of that cosine, so that
+``RECALL`` of them share one, however large the code is; closer pairs are missed less often.
 
 Equal vectors form a class that is compared once. Large filters are cut into blocks, and a task
 compares two blocks. The code grows with the table, so that a filter keeps about the same size.
@@ -19,7 +20,6 @@ its component; extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,8 @@ from changeviews.llm.components import components, local_roots
 from changeviews.llm.jaccard_join import in_blocks
 
 COSINE = 0.98
-FILTERS = 16  # of a vector, on average
+RECALL = 0.99
+FILTERS = 16  # of a vector, for the size of the code only: more where ``RECALL`` takes more
 FILTER_ROWS = 2048
 
 
@@ -43,10 +44,24 @@ class Caps:
         self.half, self.words, self.size = (size + 1) // 2, words, size
         self.codes = [code.normal(size=(n, words)) for n in (self.half, size - self.half)]
         self.codes = [c / np.maximum(np.linalg.norm(c, axis=0), 1e-12) for c in self.codes]
-        self.least = NormalDist().inv_cdf(1 - FILTERS / words**2) * (2 / size) ** 0.5
+        self.rotation = np.linalg.qr(code.normal(size=(size, size)))[0]
+        self.least = np.quantile(self.best_shared(*code.normal(size=(2, 2000, size))), 1 - RECALL)
+
+    def best_shared(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """For random pairs at the least cosine, the highest threshold at which they share a filter."""
+        one = one / np.linalg.norm(one, axis=1, keepdims=True)
+        other = other - (one * other).sum(axis=1, keepdims=True) * one
+        other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-12)
+        scores = []
+        for codes, part in zip(self.codes, (slice(self.half), slice(self.half, None))):
+            both = np.stack([one[:, part] @ codes, (COSINE * one + (1 - COSINE**2) ** 0.5 * other)[:, part] @ codes])
+            top = np.argsort(-both.sum(axis=0), axis=1)[:, :24]  # the best filter for both is among these
+            scores.append(np.take_along_axis(both, top[None], axis=2))
+        return (scores[0][:, :, :, None] + scores[1][:, :, None, :]).min(axis=0).max(axis=(1, 2))
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and their filters, in order; at least the best filter of each row."""
+        vectors = vectors @ self.rotation
         one, two = vectors[:, : self.half] @ self.codes[0], vectors[:, self.half :] @ self.codes[1]
         best = two.max(axis=1)
         least = np.minimum(self.least, one.max(axis=1) + best - 1e-9)
@@ -100,7 +115,9 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
                 unit = part.column("embedding").flatten().to_numpy().reshape(-1, size)
                 unit = unit / np.abs(unit).max(axis=1, keepdims=True)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                row, found = caps.setdefault(size, Caps(size, words)).decode(unit)
+                if size not in caps:
+                    caps[size] = Caps(size, words)
+                row, found = caps[size].decode(unit)
                 found = found + (size << 40)
                 lists = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(at) + 1)).astype(np.int32), pa.array(found))
                 units = pa.ListArray.from_arrays((np.arange(len(at) + 1) * size).astype(np.int32), pa.array(unit.ravel()))

@@ -225,6 +225,19 @@ def test_vectors_link_by_cosine(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (*range(1000, 1006), 2000))
 
 
+@pytest.mark.parametrize("words", [64, 1024])
+@pytest.mark.parametrize("used", [64, 24])
+def test_similar_vectors_share_filters(words, used):
+    rng, n = np.random.default_rng(8), 1000
+    one, other = rng.normal(size=(2, n, 64)) * (np.arange(64) < used)
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other = 0.981 * one + (1 - 0.981**2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    caps = vector_dedup.Caps(64, words)
+    first, second = (set(zip(*(x.tolist() for x in caps.decode(v)))) for v in (one, other))
+    assert len({row for row, _ in first & second}) >= 0.97 * n
+
+
 def test_jaccard_join_is_exact(docs, texts):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
