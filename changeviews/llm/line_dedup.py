@@ -30,7 +30,9 @@ LEAST_CHARS = 30
 SEVERAL_WORDS = (r"[\p{L}\p{N}]\S*\s.*[\p{L}\p{N}]|\p{IsHan}{4}"
                  r"|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{6}")
 SHINGLE = r"(?=(\S.{0,9}))"
-SIGNATURE_SHINGLE = r"(?:(?<![A-Za-z0-9])|(?<=[A-Za-z0-9]{10}))" + SHINGLE
+WORD_SHINGLE = r"(?<![A-Za-z0-9])" + SHINGLE
+LONG_WORD = r"(?<![A-Za-z0-9])[A-Za-z0-9]{20}"
+LONG_WORD_SHINGLE = r"(?:(?<![A-Za-z0-9])|(?<=[A-Za-z0-9]{10}))" + SHINGLE
 BANDS, ROWS = 7, 3
 PERCENT = 80
 NEXT = 4
@@ -50,23 +52,28 @@ def small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
 
 
-def linked(pairs: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose lines share enough of their shingles."""
-    pairs = storage.write_table(pairs.distinct(), f"{folder}/pairs")
-    wanted = storage.write_table(pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct(), f"{folder}/wanted")
-    sets = storage.write_table(shingle_sets(lines, wanted), f"{folder}/sets")
-    both = (pairs.join(sets.select(F.col("h").alias("a"), F.col("set").alias("x")), "a")
-            .join(sets.select(F.col("h").alias("b"), F.col("set").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    found = both.where(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b")
-    return storage.write_table(found, f"{folder}/links")
+def hashed_shingles(line: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s)))
+
+
+def similar_sets(x: Column, y: Column) -> Column:
+    """Whether two sets share enough. The array holds them, so that each is made once."""
+    def near(p: Column) -> Column:
+        common = F.size(F.array_intersect(p.x, p.y))
+        return 100 * common >= PERCENT * (F.size(p.x) + F.size(p.y) - common)
+
+    return F.exists(F.array(F.struct(x.alias("x"), y.alias("y"))), near)
 
 
-def shingle_sets(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``h`` and the ``set`` of all shingles, hashed, for the lines in ``wanted``."""
-    shingles = F.regexp_extract_all("line", F.lit(SHINGLE), F.lit(1))
-    return (lines.join(small(wanted), "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"))
-            .select("h", F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))).alias("set")))
+def joined(pairs: DataFrame, values: DataFrame, value: str) -> DataFrame:
+    """The pairs ``a``, ``b`` with the values of both as ``x`` and ``y``."""
+    return (pairs.join(values.select(F.col("h").alias("a"), F.col(value).alias("x")), "a")
+            .join(values.select(F.col("h").alias("b"), F.col(value).alias("y")), "b"))
+
+
+def texts_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``h`` and ``line`` once for each of the hashes in ``wanted``."""
+    return lines.join(small(wanted), "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"))
 
 
 def sharing_rare_shingles(sets: DataFrame) -> DataFrame:
@@ -94,7 +101,9 @@ def sharing_rare_shingles(sets: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Links ``a``, ``b`` between the hashes of different lines with similar shingles."""
-    hashed = lines.select("h", F.explode(F.regexp_extract_all("line", F.lit(SIGNATURE_SHINGLE), F.lit(1))).alias("s")).select("h", F.xxhash64("s").alias("s"))
+    some = F.when(F.col("line").rlike(LONG_WORD), F.regexp_extract_all("line", F.lit(LONG_WORD_SHINGLE), F.lit(1))).otherwise(
+        F.regexp_extract_all("line", F.lit(WORD_SHINGLE), F.lit(1)))
+    hashed = lines.select("h", F.explode(some).alias("s")).select("h", F.xxhash64("s").alias("s"))
     # Flipping bits puts the hashes into another order. The upper half of a minimum is enough to compare.
     masks = lines.sparkSession.range(BANDS * ROWS).select(F.xxhash64("id").alias("m")).collect()
     signature = hashed.groupBy("h").agg(*(F.min(F.col("s").bitwiseXOR(F.lit(m.m))).alias(f"m{i}") for i, m in enumerate(masks)))
@@ -105,7 +114,12 @@ def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
     buckets = keyed.select("h", "band", partners.alias("others"), F.count("*").over(Window.partitionBy("band")).alias("n")).where("n > 1")
     buckets = storage.write_table(buckets, f"{folder}/buckets")
     pairs = buckets.select("h", F.explode("others").alias("other")).where("h != other").select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b"))
-    links = linked(pairs, lines, f"{folder}/first")
+    pairs = storage.write_table(pairs.distinct(), f"{folder}/pairs")
+    wanted = storage.write_table(pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct(), f"{folder}/wanted")
+    texts = storage.write_table(texts_of(lines, wanted), f"{folder}/texts")
+    # Lines take far less room than their sets, which are made after the join.
+    links = joined(pairs, texts, "line").where(similar_sets(hashed_shingles(F.col("x")), hashed_shingles(F.col("y")))).select("a", "b")
+    links = storage.write_table(links, f"{folder}/links")
 
     # Lines of a component need no further link, so a crowded bucket is done if it holds only one.
     crowded = buckets.where(F.col("n") > NEXT + 1).select("h", "band")
@@ -115,8 +129,10 @@ def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
     open_lines = storage.write_table(crowded.join(parted, "band", "left_semi").select("h", "component").distinct(), f"{folder}/open")
     if open_lines.isEmpty():
         return links
-    sets = storage.write_table(shingle_sets(lines, open_lines).join(open_lines, "h"), f"{folder}/open_sets")
-    return links.union(linked(sharing_rare_shingles(sets), lines, f"{folder}/rest"))
+    sets = texts.join(open_lines, "h").select("h", "component", hashed_shingles(F.col("line")).alias("set"))
+    sets = storage.write_table(sets, f"{folder}/sets")
+    rest = storage.write_table(sharing_rare_shingles(sets).distinct(), f"{folder}/rest")
+    return links.union(joined(rest, sets, "set").where(similar_sets(F.col("x"), F.col("y"))).select("a", "b"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
