@@ -83,6 +83,12 @@ def valid(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("reason").isNull()).drop("reason", "record")
 
 
+def rejected(checked: DataFrame) -> DataFrame:
+    """The records of ``check_all`` that can't be decoded, with reason and record; works on streams."""
+    columns = ("seq", "tbl", "op", "arrived_at", "reason", "record")
+    return split_checked(checked, F.col("reason").isNotNull(), [F.col(c) for c in columns])
+
+
 def quarantine(checked: DataFrame) -> DataFrame:
     """One row per change that no delivery carried intact: seq, tbl, op, reason, record.
 

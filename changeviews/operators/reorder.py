@@ -45,9 +45,9 @@ def relational_view(customers: DataFrame, orders: DataFrame, preferences: DataFr
     return view_rows(joined)
 
 
-def view_rows(joined: DataFrame) -> DataFrame:
+def view_rows(joined: DataFrame, *also: str) -> DataFrame:
     """Relational view rows of customers with their names, live orders ``n`` (null if none), latest
-    order time ``last`` and reorder interval ``freq``."""
+    order time ``last`` and reorder interval ``freq``; the columns ``also`` stay."""
     has_order = F.col("n").isNotNull()
     last = F.coalesce(F.col("last"), F.lit(0).cast("long"))
     return joined.select(
@@ -57,6 +57,7 @@ def view_rows(joined: DataFrame) -> DataFrame:
         F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("order_count"),
         last.alias("last_order_time"),
         forecast(last, F.col("freq"), has_order).alias("expected_next_order_time"),
+        *also,
     )
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeviews import storage
-from changeviews.operators import changes, history, maintain, monitor, quality, reconcile, reorder, upsert
+from changeviews.functions.time import day_number, timestamp_ms
+from changeviews.operators import changes, history, monitor, quality, reconcile, reorder, upsert, versions
 from changeviews.sources import jdbc
 from changeviews.sources.feed import allow_list, read_feed, read_table
 from changeviews.tables import CUSTOMER, DAY_MS, ORDER, PREFERENCE, TABLES, VIEW_COLUMNS, VIEW_PARTS
@@ -226,11 +227,17 @@ def reorder_view_accumulating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the relational view fresh by applying the feed in daily arrival batches,
-    recomputing only the customers each batch affects."""
+    """Bring the relational view up to date over a backlog of daily arrival batches, one per UTC date, in one pass.
+
+    Written are the current tables (tombstones included) and the view after every batch, as versions that hold
+    ``start`` to ``stop``, both UTC day numbers; ``versions.after`` picks a batch. Returns the view after the last."""
     shop = ShopFeed(spark, data_dir)
     folder = storage.run_folder(spark, "refresh")
-    return maintain.refresh_by_arrival_day(spark, folder, shop.snapshots, shop.feed)
+    storage.write_table(shop.invalid, f"{folder}/quarantine")
+    date = day_number(timestamp_ms(F.col("arrived_at")))
+    found = versions.view_versions(shop.snapshots, shop.decoded_all, folder, date)
+    rows = found.where("now IS NOT NULL").select("customer_id", "start", F.col("next.start").alias("stop"), "now.*")
+    return versions.after(storage.write_table(rows, f"{folder}/view")).select(*VIEW_COLUMNS)
 
 
 def reorder_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,6 +251,12 @@ def view_as_of(spark: SparkSession, data_dir: str, as_of_ms: int = MID_YEAR_MS)
     return shop.relational(history.changes_before(shop.decoded_all, as_of_ms))
 
 
+def view_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every row of the relational view, to audit past forecasts at any moment."""
+    shop = ShopFeed(spark, data_dir)
+    return versions.view_history(versions.view_versions(shop.snapshots, shop.decoded_all, storage.run_folder(spark, "view-history")))
+
+
 def daily_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the relational view at the end of each commit day of 2025."""
     shop = ShopFeed(spark, data_dir)
