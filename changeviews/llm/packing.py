@@ -3,8 +3,9 @@
 Overlong documents are first cut into full windows, each a sequence by itself. What is
 left of every document is packed best-fit decreasing: longest pieces first, each into
 the open sequence where it leaves the least room. A segment tree over the remaining room
-finds that sequence. The pieces are dealt to tasks at random in groups of bounded size, so
-every group holds all lengths and ends with a few unfilled sequences at most.
+finds that sequence. Each task packs its own documents in groups of some million tokens, and a
+group ends with a few unfilled sequences at most. Pieces, places and ids leave a task together, so
+a task that is run again can't mix two packings.
 
 Defined results: a null text has only its end id; an empty table gives no rows; rows that
 repeat a ``doc_id`` are packed each for itself; extra columns are ignored.
@@ -17,17 +18,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeviews import storage
 from changeviews.llm.texts import slices
 from changeviews.llm.tokens import Encoder
 
 END_ID = 1
 WINDOW = 2048
-GROUP = 100_000  # pieces packed together
+GROUP = 1 << 24  # tokens packed together
 
 
 class OpenSequences:
@@ -83,48 +84,53 @@ def best_fit_decreasing(lengths: Iterable[int], window: int = WINDOW) -> tuple[n
     return sequences, offsets
 
 
-def pieces(docs: DataFrame, tokenizer: str, end: int = END_ID, window: int = WINDOW) -> DataFrame:
-    """``key``, ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids`` (little-endian, 32 bits each)."""
+PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, key = Encoder(tokenizer), TaskContext.get().partitionId() << 40
+
+def packed(docs: DataFrame, tokenizer: str, end: int = END_ID, window: int = WINDOW, group: int = GROUP) -> DataFrame:
+    """Every piece of every document with its ids (little-endian, 32 bits each), its sequence and its offset there.
+
+    A task packs what it has tokenized, in groups of bounded size, so no ids are ever sent anywhere."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, first, waiting, tokens = Encoder(tokenizer), TaskContext.get().partitionId() << 40, [], 0
         for batch in slices(batches, "text", 4 << 20):
-            ids, starts = encoder(batch.column("text"), end)
-            sizes = np.diff(starts)
-            parts = -(-sizes // window)
-            row = np.repeat(np.arange(len(sizes)), parts)
-            start = (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * window
-            offsets = np.append(starts[:-1][row] + start, len(ids)).astype(np.int32) * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key + np.arange(len(row))), batch.column("doc_id").take(pa.array(row)), pa.array(start),
-                 pa.array(np.minimum(sizes[row] - start, window)), pa.array(sizes[row]),
-                 pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])],
-                names=["key", "doc_id", "start", "length", "doc_tokens", "ids"])
-            key += len(row)
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "key long, doc_id long, start long, length long, doc_tokens long, ids binary")
-
-
-def pack(written: DataFrame, window: int = WINDOW, group: int = GROUP) -> DataFrame:
-    """Places for written ``pieces``: their columns with ``sequence_id`` and ``offset``."""
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        sequences, offsets = best_fit_decreasing(table["length"].to_numpy(), window)
-        # Odd numbers; full windows take the even ones.
-        sequences = 2 * ((TaskContext.get().partitionId() << 40) + sequences) + 1
-        yield pa.RecordBatch.from_arrays([table["key"].combine_chunks(), pa.array(sequences), pa.array(offsets)],
-                                         names=["key", "sequence_id", "offset"])
-
-    tails = written.where(F.col("length") < window).select("key", "length")
-    groups = tails.count() // group + 1
-    placed = tails.repartition(groups, F.xxhash64("key")).mapInArrow(fit, "key long, sequence_id long, offset long")
-    return written.join(placed, "key", "left").withColumns({
-        "sequence_id": F.coalesce("sequence_id", F.col("key") * 2), "offset": F.coalesce("offset", F.lit(0).cast("long"))}).drop("key")
+            waiting.append(pieces(batch, *encoder(batch.column("text"), end), window))
+            tokens += pc.sum(waiting[-1]["length"]).as_py() or 0
+            if tokens >= group:
+                yield from placed(waiting, first, window)
+                first, waiting, tokens = first + tokens, [], 0
+        if waiting:
+            yield from placed(waiting, first, window)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)
+
+
+def pieces(batch: pa.RecordBatch, ids: np.ndarray, starts: np.ndarray, window: int) -> pa.Table:
+    """The documents of a batch cut into full windows and what is left of each."""
+    sizes = np.diff(starts)
+    parts = -(-sizes // window)
+    row = np.repeat(np.arange(len(sizes)), parts)
+    start = (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * window
+    offsets = np.append(starts[:-1][row] + start, len(ids)).astype(np.int32) * 4
+    return pa.table({
+        "doc_id": batch.column("doc_id").take(pa.array(row)), "start": pa.array(start), "length": pa.array(np.minimum(sizes[row] - start, window)),
+        "doc_tokens": pa.array(sizes[row]),
+        "ids": pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])})
+
+
+def placed(tables: list[pa.Table], first: int, window: int) -> Iterator[pa.RecordBatch]:
+    """A group's pieces with their places; its sequences are numbered from ``first``."""
+    sequences, offsets = best_fit_decreasing(np.concatenate([t["length"].to_numpy() for t in tables]), window)
+    at = 0
+    for table in tables:
+        own = slice(at, at := at + len(table))
+        columns = {x: table[x].combine_chunks() for x in table.column_names}
+        columns |= {"sequence_id": pa.array(first + sequences[own]), "offset": pa.array(offsets[own])}
+        yield pa.RecordBatch.from_arrays([columns[x] for x in NAMES], names=NAMES)
+
+
+NAMES = [x.split(" ")[0] for x in PIECES.split(", ")]
 
 
 def padding(tokens: F.Column, window: int = WINDOW) -> F.Column:
@@ -132,21 +138,11 @@ def padding(tokens: F.Column, window: int = WINDOW) -> F.Column:
     return F.when(F.bit_count(tokens) == 1, 0).otherwise(window - tokens)
 
 
-def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Every piece of every document with its ids, its sequence and its offset there."""
-    spark, folder = docs.sparkSession, storage.run_folder(docs.sparkSession, "pieces")
-    pieces(docs, tokenizer).write.option("compression", "zstd").parquet(folder)
-    return pack(spark.read.parquet(folder))
-
-
 def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack ``documents``: a row for each piece, with a checksum in place of its ids."""
-    folder = storage.run_folder(spark, "pieces")
-    pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_path()).write.option("compression", "zstd").parquet(folder)
-    # The checksum is taken in the scan, before the join, so that no ids are shuffled.
-    written = spark.read.parquet(folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(written).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    found = packed(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_path())
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
