@@ -8,7 +8,7 @@ hot customer can concentrate them in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeviews.functions.images import split_checked, typed, with_checked_images
@@ -111,6 +111,45 @@ def decode_all(allowed: DataFrame) -> DataFrame:
     return split_checked(_checked(allowed), F.col("reason").isNull(), _checked_columns())
 
 
+def whole_images(allowed: DataFrame) -> DataFrame:
+    """``seq``, ``tbl``, ``op``, ``key`` and the rows ``after`` and ``before`` of every valid change, one per log position.
+
+    A row is a struct of ``AFTER_COLUMNS``, null if its image is absent or lacks a valid value for a column.
+    Where deliveries of a change differ, each row comes from the first that carries it.
+    """
+    def row(prefix: str):
+        fields = [F.when(_has_column(c), F.col(typed(prefix, c))).alias(c) for c, _ in AFTER_COLUMNS]
+        return F.when(F.col(f"_{prefix}problem").isNull(), F.struct(*fields))
+
+    def first(image: str):
+        return F.min_by(image, F.when(F.col(image).isNotNull(), F.col("arrived_at"))).alias(image)
+
+    sent = _checked(allowed).select("seq", "tbl", "op", "arrived_at", row("a").alias("after"), row("b").alias("before"))
+    found = sent.groupBy("seq").agg(F.min_by("tbl", "arrived_at").alias("tbl"), F.min_by("op", "arrived_at").alias("op"), first("after"), first("before"))
+    main = F.when(F.col("op") == F.lit("d"), F.col("before")).otherwise(F.col("after"))
+    key = F.when(F.col("tbl") == PREFERENCE, main["customer_id"]).otherwise(main["id"])
+    return found.select("seq", "tbl", "op", key.alias("key"), "after", "before").filter("key IS NOT NULL")
+
+
+def lost(images: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Changes that contradict what the log before them left, so that something in between must be missing.
+
+    ``images`` comes from ``whole_images``, ``snapshot`` from ``snapshot_changes``. An insert claims that there was no row,
+    a row read again that it was as it is now, and any other change what its ``before`` says, if it says anything.
+    ``issue`` tells whether a row ``exists`` against the claim, is ``missing`` or ``differs``; ``last_seq`` is the key's
+    change before. A row key has few changes, so they are compared in a window.
+    """
+    stored = snapshot.select("seq", "tbl", "op", "key", F.struct(*[F.col(f"a_{c}").alias(c) for c, _ in AFTER_COLUMNS]).alias("after"),
+                             F.lit(None).cast(images.schema["before"].dataType).alias("before"))
+    of_key = Window.partitionBy("tbl", "key").orderBy("seq")
+    left = F.when(F.col("op") != F.lit("d"), F.col("after"))
+    both = images.unionByName(stored).withColumns({"last_seq": F.lag("seq").over(of_key), "stored": F.lag(left).over(of_key)})
+    claim = F.when(F.col("op") == F.lit("r"), F.col("after")).otherwise(F.col("before"))
+    issue = F.when(F.col("op") == F.lit("c"), F.when(F.col("stored").isNotNull(), F.lit("exists"))).when(
+        claim.isNotNull(), F.when(F.col("stored").isNull(), F.lit("missing")).when(~claim.eqNullSafe(F.col("stored")), F.lit("differs")))
+    return both.filter("seq > 0").select("seq", "tbl", "key", issue.alias("issue"), "last_seq").filter("issue IS NOT NULL")
+
+
 def one_per_seq(df: DataFrame) -> DataFrame:
     """Drop repeated deliveries: rows with the same ``seq`` are the same change."""
     return df.dropDuplicates(["seq"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from changeviews import storage
 from changeviews.functions.time import day_number, timestamp_ms
-from changeviews.operators import changes, history, monitor, quality, reconcile, reorder, upsert, versions
+from changeviews.operators import changes, erase, forecast, history, monitor, quality, reconcile, reorder, upsert, versions
 from changeviews.sources import jdbc
 from changeviews.sources.feed import allow_list, read_feed, read_table
 from changeviews.tables import CUSTOMER, DAY_MS, ORDER, PREFERENCE, TABLES, VIEW_COLUMNS, VIEW_PARTS
@@ -318,6 +318,20 @@ def forecast_accuracy(spark: SparkSession, data_dir: str, at_ms: int = MID_YEAR_
     )
 
 
+def next_order_forecast(spark: SparkSession, data_dir: str, at_ms: int = MID_YEAR_MS) -> DataFrame:
+    """Each customer's next order after ``at_ms``, predicted from what was known then.
+
+    Also writes how far this prediction and that of the stored interval were off."""
+    shop = ShopFeed(spark, data_dir)
+    folder = storage.run_folder(spark, "forecast")
+    known = history.changes_before(shop.decoded_all, at_ms)
+    orders = storage.write_table(shop.live(ORDER, known), f"{folder}/orders")
+    view = reorder.relational_view(shop.live(CUSTOMER, known), orders, shop.live(PREFERENCE, known))
+    found = storage.write_table(forecast.next_orders(view, orders, at_ms), f"{folder}/predicted")
+    storage.write_table(forecast.median_errors(forecast_accuracy(spark, data_dir, at_ms), found), f"{folder}/errors")
+    return found
+
+
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     v = ShopFeed(spark, data_dir).relational()
     return v.filter(F.col("order_count") == 0).select("customer_id", "first_name", "last_name")
@@ -398,6 +412,17 @@ def approx_order_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gap_quantiles(quality.order_gaps(ShopFeed(spark, data_dir).live(ORDER)))
 
 
+def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feed and the customer snapshot without the names of deleted customers; returns the feed's records."""
+    feed, folder = read_feed(spark, data_dir), storage.run_folder(spark, "erased")
+    fates = storage.write_table(erase.customer_fates(feed), f"{folder}/fates")
+    feed, customers = erase.without_deleted_names(feed, read_table(spark, data_dir, CUSTOMER), fates)
+    storage.write_table(customers, f"{folder}/{CUSTOMER}.parquet")
+    return storage.write_table(feed, f"{folder}/change_feed.parquet").select(
+        "seq", "op", F.col("source.db").alias("db"), F.col("source.table").alias("tbl"), F.col("source.ts_ms").alias("commit_ms"),
+        "before", "after", "arrived_at")
+
+
 # -- feed monitoring ---------------------------------------------------------
 
 
@@ -417,6 +442,12 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.duplicate_deliveries(ShopFeed(spark, data_dir).feed)
 
 
+def lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes whose picture of the row before contradicts what the earlier log left."""
+    shop = ShopFeed(spark, data_dir)
+    return changes.lost(changes.whole_images(shop.allowed), changes.snapshot_changes(*[shop.snapshots[t] for t in (CUSTOMER, ORDER, PREFERENCE)]))
+
+
 def busiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.busiest(ShopFeed(spark, data_dir).routed)
 
