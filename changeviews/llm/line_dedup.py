@@ -6,12 +6,13 @@ a word, at each letter of scripts that write without blanks, and further on in l
 the signature bring similar lines together, all shingles decide, and a union-find joins what is linked. Of each
 component the first line by document and place stays.
 
-Shorter lines than ``LEAST_CHARS`` are removed only if they repeat exactly and say something: at least two words,
-or a few letters of a script that writes without blanks. Lone marks and single words stay.
+Lines shorter than ``LEAST_CHARS`` are compared only if they say something: at least two words, or a few letters
+of a script that writes without blanks. Lone marks and single words stay.
 
 In a band's bucket each line is compared with the first line and with the next few. Where that leaves
 a crowded bucket with lines of several components, these are compared with all lines that share one
-of their rarest shingles, which no similar line lacks. Large groups are compared in blocks.
+of their rarest shingles, which no similar line lacks. Large groups are compared in blocks. Small sketches
+of the shingles rule out most pairs beforehand, and never a similar one.
 
 Defined results: a null text stays null; documents without an id keep all their lines; rows that
 repeat a ``doc_id`` count as one document; extra columns stay.
@@ -19,6 +20,8 @@ repeat a ``doc_id`` count as one document; extra columns stay.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +39,9 @@ LONG_WORD_SHINGLE = r"(?:(?<![A-Za-z0-9])|(?<=[A-Za-z0-9]{10}))" + SHINGLE
 BANDS, ROWS = 7, 3
 PERCENT = 80
 NEXT = 4
+WORDS = 8  # longs in a sketch
 BLOCK_ROWS = 4096
-BROADCAST_ROWS = 1_000_000  # ids or short lists sent to all executors; beyond it both sides are shuffled
+BROADCAST_BYTES = 32 << 20  # ids or lists sent to all executors; beyond it both sides are shuffled
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -48,8 +52,9 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def small(side: DataFrame) -> DataFrame:
-    """The written table, marked for broadcast if it is short."""
-    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
+    """The written table, marked for broadcast if all its values take little room."""
+    taken = side.agg(F.sum(F.octet_length(F.to_json(F.struct(*side.columns))))).first()[0] or 0
+    return F.broadcast(side) if taken <= BROADCAST_BYTES else side
 
 
 def hashed_shingles(line: Column) -> Column:
@@ -65,37 +70,59 @@ def similar_sets(x: Column, y: Column) -> Column:
     return F.exists(F.array(F.struct(x.alias("x"), y.alias("y"))), near)
 
 
-def joined(pairs: DataFrame, values: DataFrame, value: str) -> DataFrame:
-    """The pairs ``a``, ``b`` with the values of both as ``x`` and ``y``."""
-    return (pairs.join(values.select(F.col("h").alias("a"), F.col(value).alias("x")), "a")
-            .join(values.select(F.col("h").alias("b"), F.col(value).alias("y")), "b"))
-
-
 def texts_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """``h`` and ``line`` once for each of the hashes in ``wanted``."""
-    return lines.join(small(wanted), "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"))
+    return lines.join(wanted, "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"))
+
+
+def sketches(texts: DataFrame) -> DataFrame:
+    """``h``, the number ``n`` of different shingles and ``WORDS`` longs, in which each shingle flips one bit.
+
+    Two sets differ in at least as many shingles as their sketches in bits, so sketches rule out pairs without error.
+    """
+    each = texts.select("h", F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(SHINGLE), F.lit(1)))).alias("s"))
+    each = each.select("h", F.xxhash64("s").alias("s")).select(
+        "h", F.pmod("s", F.lit(WORDS)).alias("word"), F.expr("shiftleft(1L, CAST(pmod(shiftright(s, 32), 64) AS INT))").alias("bit"))
+    return each.groupBy("h").agg(F.count("*").alias("n"), *(
+        F.coalesce(F.bit_xor(F.when(F.col("word") == i, F.col("bit"))), F.lit(0)).alias(f"w{i}") for i in range(WORDS)))
+
+
+def may_be_similar(one: str, other: str) -> Column:
+    """Whether the sketches in the columns with these prefixes leave room for enough common shingles."""
+    bits = reduce(Column.__add__, (F.bit_count(F.col(f"{one}w{i}").bitwiseXOR(F.col(f"{other}w{i}"))) for i in range(WORDS)))
+    n, m = F.col(f"{one}n"), F.col(f"{other}n")
+    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & ((100 + PERCENT) * bits <= (100 - PERCENT) * (n + m))
+
+
+def prefixed(rows: DataFrame, prefix: str, *same: str) -> DataFrame:
+    return rows.select(*(F.col(c).alias(c if c in same else prefix + c) for c in rows.columns))
+
+
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose lines share enough shingles. Lines take far less room than their sets, made after the join."""
+    both = pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("x")), "a").join(
+        texts.select(F.col("h").alias("b"), F.col("line").alias("y")), "b")
+    return both.where(similar_sets(hashed_shingles(F.col("x")), hashed_shingles(F.col("y")))).select("a", "b")
 
 
-def sharing_rare_shingles(sets: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` of different components that can be similar, for rows of ``h``, ``component`` and ``set``.
+def sharing_rare_shingles(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of different components that their sketches leave open, for ``lines`` of ``h``, ``component`` and sketch.
 
-    Similar sets share one of their rarest shingles, of which each set needs one more than a partner may lack.
+    Similar sets share one of their rarest shingles, of which each set needs one more than a partner may lack. Pairs
+    are compared by sketch within the join, so those that are ruled out are never written or moved.
     """
-    each = sets.select("h", "component", F.size("set").alias("n"), F.explode("set").alias("s"))
+    each = texts.join(lines.select("h"), "h").select("h", F.explode(hashed_shingles(F.col("line"))).alias("s"))
     shared = each.groupBy("s").agg(F.count("*").alias("rows")).where("rows > 1")
-    ranked = each.join(shared, "s").groupBy("h", "component", "n").agg(F.sort_array(F.collect_list(F.struct("rows", "s"))).alias("ranked"))
+    ranked = each.join(shared, "s").groupBy("h").agg(F.sort_array(F.collect_list(F.struct("rows", "s"))).alias("ranked"))
     # Shingles that no other line has are the rarest, so they come off the number needed.
     needed = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - (F.col("n") - F.size("ranked"))
-    first = ranked.withColumn("needed", needed.cast("int")).where("needed > 0").select(
-        "h", "component", "n", F.explode(F.slice("ranked", F.lit(1), F.col("needed"))["s"]).alias("s"))
-    of_shingle = Window.partitionBy("s")
-    first = first.withColumns({
-        "blocks": F.ceil(F.count("*").over(of_shingle) / BLOCK_ROWS),
-        "mixed": F.min("component").over(of_shingle) != F.max("component").over(of_shingle)}).where("mixed")
-    cells = in_blocks(first, "blocks", "h").select("s", "one", "two", "h", "component", "n")
-    others = cells.select("s", "one", "two", *(F.col(x).alias(f"other_{x}") for x in ("h", "component", "n")))
-    near = 100 * F.least("n", "other_n") >= PERCENT * F.greatest("n", "other_n")
-    return cells.join(others, ["s", "one", "two"]).where((F.col("component") < F.col("other_component")) & near).select(
+    first = ranked.join(lines, "h").withColumn("needed", needed.cast("int")).where("needed > 0").select(
+        *lines.columns, F.explode(F.slice("ranked", F.lit(1), F.col("needed"))).alias("r"))
+    first = first.select(*lines.columns, "r.s", F.ceil(F.col("r.rows") / BLOCK_ROWS).alias("blocks"))
+    cells = in_blocks(first, "blocks", "h").drop("own", "blocks")
+    keys = ["s", "one", "two"]
+    near = (F.col("component") < F.col("other_component")) & may_be_similar("", "other_")
+    return cells.join(prefixed(cells, "other_", *keys), keys).where(near).select(
         F.least("h", "other_h").alias("a"), F.greatest("h", "other_h").alias("b"))
 
 
@@ -113,33 +140,30 @@ def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
     partners = F.array_compact(F.array(F.first("h").over(bucket), *(F.lead("h", i).over(bucket) for i in range(1, NEXT + 1))))
     buckets = keyed.select("h", "band", partners.alias("others"), F.count("*").over(Window.partitionBy("band")).alias("n")).where("n > 1")
     buckets = storage.write_table(buckets, f"{folder}/buckets")
+    texts = storage.write_table(texts_of(lines, buckets.select("h").distinct()), f"{folder}/texts")
+    known = storage.write_table(sketches(texts), f"{folder}/sketches")
     pairs = buckets.select("h", F.explode("others").alias("other")).where("h != other").select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b"))
-    pairs = storage.write_table(pairs.distinct(), f"{folder}/pairs")
-    wanted = storage.write_table(pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct(), f"{folder}/wanted")
-    texts = storage.write_table(texts_of(lines, wanted), f"{folder}/texts")
-    # Lines take far less room than their sets, which are made after the join.
-    links = joined(pairs, texts, "line").where(similar_sets(hashed_shingles(F.col("x")), hashed_shingles(F.col("y")))).select("a", "b")
-    links = storage.write_table(links, f"{folder}/links")
+    pairs = pairs.distinct().join(prefixed(known, "a_").withColumnRenamed("a_h", "a"), "a").join(prefixed(known, "b_").withColumnRenamed("b_h", "b"), "b")
+    links = storage.write_table(verified(pairs.where(may_be_similar("a_", "b_")).select("a", "b"), texts), f"{folder}/links")
 
     # Lines of a component need no further link, so a crowded bucket is done if it holds only one.
     crowded = buckets.where(F.col("n") > NEXT + 1).select("h", "band")
     crowded = crowded.join(components(links), F.col("h") == F.col("node"), "left").select("h", "band", F.coalesce("component", "h").alias("component"))
     crowded = storage.write_table(crowded, f"{folder}/crowded")
     parted = crowded.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_lines = storage.write_table(crowded.join(parted, "band", "left_semi").select("h", "component").distinct(), f"{folder}/open")
+    open_lines = crowded.join(parted, "band", "left_semi").select("h", "component").distinct().join(known, "h")
+    open_lines = storage.write_table(open_lines, f"{folder}/open")
     if open_lines.isEmpty():
         return links
-    sets = texts.join(open_lines, "h").select("h", "component", hashed_shingles(F.col("line")).alias("set"))
-    sets = storage.write_table(sets, f"{folder}/sets")
-    rest = storage.write_table(sharing_rare_shingles(sets).distinct(), f"{folder}/rest")
-    return links.union(joined(rest, sets, "set").where(similar_sets(F.col("x"), F.col("y"))).select("a", "b"))
+    rest = storage.write_table(sharing_rare_shingles(texts, open_lines).distinct(), f"{folder}/rest")
+    return links.union(verified(rest, texts))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` rid of repeated lines, and ``lines_dropped``."""
     folder = storage.run_folder(docs.sparkSession, "lines")
     lines = lines_of(docs)
-    groups = components(similar_lines(lines.where(F.length("line") >= LEAST_CHARS), folder))
+    groups = components(similar_lines(lines, folder))
     places = lines.select("doc_id", "place", "h").join(groups, F.col("h") == F.col("node"), "left").select(
         "doc_id", "place", F.coalesce("component", "h").alias("component"))
     places = storage.write_table(places, f"{folder}/places")

@@ -144,7 +144,7 @@ def test_lines_that_differ_within_long_numbers_stay(spark):
     assert sorted(r.text for r in line_dedup.without_repeated_lines(docs).collect()) == lines
 
 
-def test_short_lines_go_only_as_exact_repeats_of_several_words(spark):
+def test_short_lines_go_only_if_they_hold_several_words(spark):
     short = ["All rights reserved.", "版权所有。", "今日は雨です。", "Menu", "---", "}", "中文"]
     docs = spark.createDataFrame([(1, "\n".join(short)), (2, "\n".join([*short, "All rights preserved."]))], "doc_id long, text string")
     found = {r.doc_id: r.text.split("\n") for r in line_dedup.without_repeated_lines(docs).collect()}
