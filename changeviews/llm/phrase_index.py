@@ -32,6 +32,8 @@ SPAN = 13  # words of a window
 SLACK = 2  # words that a proximity match may be out of place
 GAP = 64  # unused positions between documents, more than the slack
 PASS_BYTES = 8 << 20  # of benchmark text sent to the segments at once
+PLACES = 1 << 20  # where windows may begin, looked at together
+GROUP_ROWS = 2  # segments held in memory by a task that writes or reads the index
 
 #: Digits, letters and everything outside ASCII belong to words.
 INSIDE = np.array([chr(b).isascii() and chr(b).isalnum() or b >= 128 for b in range(256)])
@@ -65,8 +67,16 @@ def build(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(segments, SEGMENT)
 
 
+def stored(index: DataFrame, folder: str) -> DataFrame:
+    """The index written to ``folder`` and read back.
+
+    A reader loads a Parquet row group whole, and a row here is a segment of some megabytes, so groups are kept to a few rows."""
+    index.write.options(**{"compression": "zstd", "parquet.block.row.count.limit": GROUP_ROWS}).parquet(folder)
+    return index.sparkSession.read.schema(SEGMENT).parquet(folder)
+
+
 def windows(items: pa.Table, span: int = SPAN) -> dict:
-    """Distinct words of the items, and for each window its words (-1: none) and its item."""
+    """Distinct words of the items, and for each different window its words (-1: none) and its item."""
     words = tx.words(items["text"].combine_chunks(), INSIDE)
     sizes = np.diff(words.starts)
     each = np.where(sizes > 0, np.maximum(sizes - span + 1, 1), 0)
@@ -75,9 +85,29 @@ def windows(items: pa.Table, span: int = SPAN) -> dict:
     place = start[:, None] + np.arange(span)
     inside = place < words.starts[1:][item][:, None]
     codes = np.where(inside, words.codes[np.where(inside, place, 0)] if len(item) else 0, -1)
+    each = np.unique(np.column_stack([item, codes]), axis=0)
+    item, codes = each[:, 0], each[:, 1:]
     return {"terms": words.terms, "words": codes, "item": item, "ids": items["item_id"].cast(pa.string()).to_pylist()}
 
 
+def portions(counts: np.ndarray, words: np.ndarray, limit: int = PLACES) -> Iterator[slice]:
+    """Runs of windows that may begin at about ``limit`` places together, or one window."""
+    number = np.where(words >= 0, counts[words], np.where(words == -1, np.iinfo(np.int64).max, 0)).min(axis=1)
+    ends, start = np.cumsum(number), 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + limit, "right")))
+        yield slice(start, stop)
+        start = stop
+
+
+def united(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches in order, with those that overlap or touch made one."""
+    order = np.argsort(first, kind="stable")
+    first, last = first[order], np.maximum.accumulate(last[order])
+    new = np.append(True, first[1:] > last[:-1])[: len(first)]
+    return first[new], last[np.append(new[1:], True)[: len(first)]]
+
+
 def search(keys: np.ndarray, counts: np.ndarray, words: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows found, where they begin, and whether every word is exactly in place.
 
@@ -128,20 +158,23 @@ def find(index: DataFrame, items: pa.Table, span: int = SPAN, slack: int = SLACK
             keys = (term << 32) + steps - before[term]
             own = pc.fill_null(pc.index_in(query["terms"], segment["terms"].values), -2).to_numpy(zero_copy_only=False).astype(np.int64)
             words = np.where(query["words"] >= 0, own[query["words"]], -1)
-            window, start, exact = search(keys, counts, words, slack)
             begins = np.cumsum(sizes) - sizes + np.arange(len(sizes)) * GAP
-            # Positions of words are found, so the last document that begins before one holds it.
-            row = np.searchsorted(begins, np.maximum(start, 0) + slack, "right") - 1
-            length = (query["words"][window] >= 0).sum(axis=1)
-            for r, item, hit in set(zip(row.tolist(), query["item"][window].tolist(), exact.tolist())):
+            hits, first, last = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+            for part in portions(counts, words):
+                window, start, exact = search(keys, counts, words[part], slack)
+                window += part.start
+                # Positions of words are found, so the last document that begins before one holds it.
+                row = np.searchsorted(begins, np.maximum(start, 0) + slack, "right") - 1
+                hits = np.union1d(hits, (row * len(query["ids"]) + query["item"][window]) * 2 + exact)
+                length = (query["words"][window[exact]] >= 0).sum(axis=1)
+                first, last = united(np.append(first, start[exact]), np.append(last, start[exact] + length))
+            for hit in hits.tolist():
+                r, item = divmod(hit >> 1, len(query["ids"]))
                 if query["ids"][item] is not None:
-                    (items if hit else near)[r].append(query["ids"][item])
-            at = np.unique(np.stack([row, start - begins[row], length], axis=1)[exact], axis=0)
-            for r, first, n in at.tolist():
-                if spans[r] and spans[r][-1]["last"] >= first:
-                    spans[r][-1]["last"] = max(spans[r][-1]["last"], first + n)
-                else:
-                    spans[r].append({"first": first, "last": first + n})
+                    (items if hit & 1 else near)[r].append(query["ids"][item])
+            row = np.searchsorted(begins, first, "right") - 1
+            for r, begin, end in zip(row.tolist(), (first - begins[row]).tolist(), (last - begins[row]).tolist()):
+                spans[r].append({"first": begin, "last": end})
         span_type = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
         return pa.RecordBatch.from_arrays(
             [pa.array([segment["segment"].as_py()] * len(sizes), pa.int64()), pa.array(np.arange(len(sizes), dtype=np.int32)),
@@ -158,8 +191,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN) -> Da
     A document is contaminated if at least one in twenty of its words is hit.
     """
     spark, folder = docs.sparkSession, storage.run_folder(docs.sparkSession, "phrase-index")
-    build(docs).write.option("compression", "zstd").parquet(folder)
-    index = spark.read.schema(SEGMENT).parquet(folder)
+    index = stored(build(docs), folder)
     items = benchmark.select("item_id", "text")
     passes = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES + 1
     found = None

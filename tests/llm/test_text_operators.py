@@ -9,7 +9,9 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from changeviews import storage
@@ -112,6 +114,21 @@ def test_phrases_are_found_wherever_they_stand(spark):
     assert found[6].items == ["3"] and found[6].n_hit == 2 and not found[6].contaminated
 
 
+def test_index_is_stored_in_small_groups(spark, tmp_path):
+    docs = spark.range(0, 12, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat(concat('word', id, ' is here '), 300000)").alias("text"))
+    assert phrase_index.stored(phrase_index.build(docs), f"{tmp_path}/index").count() == 12
+    parts = [pq.ParquetFile(x).metadata for x in tmp_path.glob("index/*.parquet")]
+    groups = [m.row_group(i).num_rows for m in parts for i in range(m.num_row_groups)]
+    assert sum(groups) == 12 and max(groups) <= phrase_index.GROUP_ROWS
+
+
+def test_endlessly_repeated_word_is_searched_in_bounded_memory(spark):
+    docs = spark.createDataFrame([(1, "so " * 300_000), (2, "so " * 12), (3, "well " + "so " * 13)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "so " * 3000)], "item_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.spans) for r in phrase_index.contamination(docs, items).collect()}
+    assert found == {1: (300_000, 300_000, ["1"], [(0, 300_000)]), 2: (12, 0, [], []), 3: (14, 13, ["1"], [(1, 14)])}
+
+
 def test_similar_lines_stay_once(spark):
     line, other = prose(60, 30), prose(61, 30)
     docs = spark.createDataFrame(
