@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeviews import storage
-from changeviews.operators import scan, versions
+from changeviews.operators import changes, scan, versions
 from changeviews.plans import shop
 from changeviews.streaming import jobs
 from changeviews.tables import CUSTOMER, DAY_MS, ORDER, PREFERENCE
@@ -78,6 +78,18 @@ def test_highest_while_spans_hold(spark):
     assert {(r.g, r.p): r.v for r in got.collect()} == {k: max(v) for k, v in held.items() if v}
 
 
+def test_sides_that_grow_with_the_log_are_not_broadcast(spark, capsys):
+    rows = spark.createDataFrame([(1, 1, 0, 5), (1, 2, 0, 6), (2, 1, 0, 7)], "g int, p long, b long, v int")
+    spans = spark.createDataFrame([(1, 1, 3, 9)], "g int, start long, stop long, v int")
+    checked = spark.createDataFrame([(1, None), (2, "bad")], "seq long, reason string").selectExpr(
+        "*", "current_timestamp() AS arrived_at", "'t' AS tbl", "'u' AS op", "'' AS record")
+    for found in (scan.running(rows, "g", "p", "b", sums=["v"]), scan.beside(rows, "g", "p", "b", "v", "before", -1),
+                  scan.highest_while(spans, rows, "g", "p", "v"), changes.quarantine(checked)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_stream_of_view_changes_keeps_a_copy_current(spark, small_dir, tmp_path):
     """After every date the copy equals the view over all that had arrived; a replay adds nothing."""
     feed = shop.ShopFeed(spark, small_dir)
