@@ -5,7 +5,8 @@ left of every document is packed best-fit decreasing: longest pieces first, each
 the open sequence where it leaves the least room. A segment tree over the remaining room
 finds that sequence. Each task packs its own documents in groups of some million tokens, and a
 group ends with a few unfilled sequences at most. Pieces, places and ids leave a task together, so
-a task that is run again can't mix two packings.
+a task that is run again can't mix two packings. On request a sequence holds documents of one kind only,
+such as one language.
 
 Defined results: a null text has only its end id; an empty table gives no rows; rows that
 repeat a ``doc_id`` are packed each for itself; extra columns are ignored.
@@ -87,26 +88,28 @@ def best_fit_decreasing(lengths: Iterable[int], window: int = WINDOW) -> tuple[n
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def packed(docs: DataFrame, tokenizer: str, end: int = END_ID, window: int = WINDOW, group: int = GROUP) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: str, end: int = END_ID, window: int = WINDOW, group: int = GROUP, by: str | None = None) -> DataFrame:
     """Every piece of every document with its ids (little-endian, 32 bits each), its sequence and its offset there.
 
+    With ``by``, a column of strings, no sequence holds documents that differ in it, and pieces keep its value.
     A task packs what it has tokenized, in groups of bounded size, so no ids are ever sent anywhere."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first, waiting, tokens = Encoder(tokenizer), TaskContext.get().partitionId() << 40, [], 0
         for batch in slices(batches, "text", 4 << 20):
-            waiting.append(pieces(batch, *encoder(batch.column("text"), end), window))
+            waiting.append(pieces(batch, *encoder(batch.column("text"), end), window, by))
             tokens += pc.sum(waiting[-1]["length"]).as_py() or 0
             if tokens >= group:
-                yield from placed(waiting, first, window)
+                yield from placed(waiting, first, window, by)
                 first, waiting, tokens = first + tokens, [], 0
         if waiting:
-            yield from placed(waiting, first, window)
+            yield from placed(waiting, first, window, by)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)
+    kind = [F.col(by).cast("string").alias(by)] if by else []
+    return docs.select(F.col("doc_id").cast("long"), "text", *kind).mapInArrow(pack, PIECES + (f", `{by}` string" if by else ""))
 
 
-def pieces(batch: pa.RecordBatch, ids: np.ndarray, starts: np.ndarray, window: int) -> pa.Table:
+def pieces(batch: pa.RecordBatch, ids: np.ndarray, starts: np.ndarray, window: int, by: str | None = None) -> pa.Table:
     """The documents of a batch cut into full windows and what is left of each."""
     sizes = np.diff(starts)
     parts = -(-sizes // window)
@@ -116,18 +119,28 @@ def pieces(batch: pa.RecordBatch, ids: np.ndarray, starts: np.ndarray, window: i
     return pa.table({
         "doc_id": batch.column("doc_id").take(pa.array(row)), "start": pa.array(start), "length": pa.array(np.minimum(sizes[row] - start, window)),
         "doc_tokens": pa.array(sizes[row]),
-        "ids": pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])})
+        "ids": pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))]),
+        **({by: batch.column(by).take(pa.array(row))} if by else {})})
 
 
-def placed(tables: list[pa.Table], first: int, window: int) -> Iterator[pa.RecordBatch]:
+def placed(tables: list[pa.Table], first: int, window: int, by: str | None = None) -> Iterator[pa.RecordBatch]:
     """A group's pieces with their places; its sequences are numbered from ``first``."""
-    sequences, offsets = best_fit_decreasing(np.concatenate([t["length"].to_numpy() for t in tables]), window)
-    at = 0
+    lengths = np.concatenate([t["length"].to_numpy() for t in tables])
+    kinds = np.zeros(len(lengths), np.int64)
+    if by:
+        kinds = pa.concat_tables([t.select([by]) for t in tables])[by].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    sequences, offsets, n, at = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0, 0
+    for kind in np.unique(kinds):
+        own = np.flatnonzero(kinds == kind)
+        sequences[own], offsets[own] = best_fit_decreasing(lengths[own], window)
+        sequences[own] += n
+        n = int(sequences[own].max()) + 1
+    names = [*NAMES, by] if by else NAMES
     for table in tables:
         own = slice(at, at := at + len(table))
         columns = {x: table[x].combine_chunks() for x in table.column_names}
         columns |= {"sequence_id": pa.array(first + sequences[own]), "offset": pa.array(offsets[own])}
-        yield pa.RecordBatch.from_arrays([columns[x] for x in NAMES], names=NAMES)
+        yield pa.RecordBatch.from_arrays([columns[x] for x in names], names=names)
 
 
 NAMES = [x.split(" ")[0] for x in PIECES.split(", ")]

@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept, as written, and returns the columns of
-``documents``; the last returns packed pieces with their token ids. Rows that repeat a ``doc_id``
+``documents``; the last returns packed pieces with their token ids and language. Rows that repeat a ``doc_id``
 stay or go together, and documents without an id are never taken for copies.
 """
 
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from changeviews import storage
 from changeviews.llm import jaccard_join, language_id, line_dedup, packing, phrase_index
 
+CLEAR = 0.1  # score from which a text's language counts more than its label
+
 
 def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     """The documents whose ``doc_id`` isn't in ``ids``."""
@@ -21,13 +23,15 @@ def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and name the language of those that have no label.
+    """Drop documents without letters, and name the language of the others.
 
-    Where no document has a label to learn from, ``lang`` stays null.
+    A label gives way where the text clearly speaks another language. Where no document has a label to
+    learn from, ``lang`` stays null.
     """
     guess = language_id.identify(language_id.train(docs), spark)
     found = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_guess", guess("text"))
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("_guess.lang", F.lit(language_id.UNKNOWN)))).drop("_guess")
+    read = F.nullif("_guess.lang", F.lit(language_id.UNKNOWN))
+    return found.withColumn("lang", F.when(F.col("_guess.score") >= CLEAR, read).otherwise(F.coalesce("lang", read))).drop("_guess")
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +54,8 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut and pack the documents into sequences of tokens."""
-    return packing.packed(docs, packing.tokenizer_path())
+    """Cut and pack the documents into sequences of tokens, each in one language, so that training can weigh languages."""
+    return packing.packed(docs, packing.tokenizer_path(), by="lang")
 
 
 STAGES = [
