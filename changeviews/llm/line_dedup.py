@@ -9,10 +9,10 @@ component the first line by document and place stays.
 Lines shorter than ``LEAST_CHARS`` are compared only if they say something: at least two words, or a few letters
 of a script that writes without blanks. Lone marks and single words stay.
 
-In a band's bucket each line is compared with the first line and with the next few. Where that leaves
-a crowded bucket with lines of several components, these are compared with all lines that share one
-of their rarest shingles, which no similar line lacks. Large groups are compared in blocks. Small sketches
-of the shingles rule out most pairs beforehand, and never a similar one.
+In a band's bucket each line is compared with the first line and with the next few. Small sketches
+of the shingles rule out most pairs beforehand, and never a similar one. Where that leaves a crowded bucket with
+lines of several components, all such lines go through the exact similarity join of ``jaccard_join``, which hands on
+a few links for each line and not a row for each pair.
 
 Defined results: a null text stays null; documents without an id keep all their lines; rows that
 repeat a ``doc_id`` count as one document; extra columns stay.
@@ -20,27 +20,35 @@ repeat a ``doc_id`` count as one document; extra columns stay.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeviews import storage
+from changeviews.llm import texts as tx
 from changeviews.llm.components import components
-from changeviews.llm.jaccard_join import in_blocks
+from changeviews.llm.jaccard_join import mixed, similar_sets
 
 LEAST_CHARS = 30
 SEVERAL_WORDS = (r"[\p{L}\p{N}]\S*\s.*[\p{L}\p{N}]|\p{IsHan}{4}"
                  r"|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{6}")
-SHINGLE = r"(?=(\S.{0,9}))"
-WORD_SHINGLE = r"(?<![A-Za-z0-9])" + SHINGLE
-LONG_WORD = r"(?<![A-Za-z0-9])[A-Za-z0-9]{20}"
-LONG_WORD_SHINGLE = r"(?:(?<![A-Za-z0-9])|(?<=[A-Za-z0-9]{10}))" + SHINGLE
-BANDS, ROWS = 7, 3
+SHINGLE = r"(?=(\S.{0,9}))"  # as a pattern; texts are searched for it by ``Characters``
+LENGTH = 10  # characters in a shingle, fewer at the end of a line
+GAP = b"\n" * LENGTH  # after each line, which holds no such mark itself
+BLANK = np.isin(np.arange(256), [*range(9, 14), 32])
+LETTER_OR_DIGIT = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123)])
+LINE_ENDS = [x.encode() for x in "\r\u0085\u2028\u2029"]  # a shingle that starts before one ends there
+FACTOR = 0x9E3779B97F4A7C15
+BANDS, ROWS = 9, 3
 PERCENT = 80
 NEXT = 4
 WORDS = 8  # longs in a sketch
-BLOCK_ROWS = 4096
 BROADCAST_BYTES = 32 << 20  # ids or lists sent to all executors; beyond it both sides are shuffled
 
 
@@ -57,17 +65,99 @@ def small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if taken <= BROADCAST_BYTES else side
 
 
-def hashed_shingles(line: Column) -> Column:
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s)))
-
-
-def similar_sets(x: Column, y: Column) -> Column:
-    """Whether two sets share enough. The array holds them, so that each is made once."""
-    def near(p: Column) -> Column:
-        common = F.size(F.array_intersect(p.x, p.y))
-        return 100 * common >= PERCENT * (F.size(p.x) + F.size(p.y) - common)
-
-    return F.exists(F.array(F.struct(x.alias("x"), y.alias("y"))), near)
+@dataclass
+class Characters:
+    codes: np.ndarray  # a number for each character, with ``GAP`` wherever a shingle has to end
+    starts: np.ndarray  # where each line starts
+
+    def where(self, table: np.ndarray, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Whether each, or each of those ``at`` some places, is among the ASCII characters marked in ``table``."""
+        return table[np.minimum(self.codes[at], 255).astype(np.uint8)]
+
+    def hashes(self, at: np.ndarray) -> np.ndarray:
+        """Of the shingle that starts at each place: a polynomial of its characters."""
+        found = self.codes[at].astype(np.uint64)
+        for i in range(1, LENGTH):
+            found *= np.uint64(FACTOR)
+            found += self.codes[at + i]
+        return mixed(found)
+
+
+def parts(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterable[pa.RecordBatch]:
+    """The batches cut so that shingles of all lines take bounded room, and their owners 14 bits."""
+    found: Iterable[pa.RecordBatch] = (batch.slice(i, 1 << 14) for batch in batches for i in range(0, len(batch), 1 << 14))
+    for column in columns:
+        found = tx.slices(found, column, 1 << 18)
+    return found
+
+
+def characters(lines: pa.Array) -> Characters:
+    lines = lines.cast(pa.binary())
+    raw = tx.joined(lines)[0].tobytes()
+    for end in (x for x in LINE_ENDS if x in raw):
+        lines = pc.replace_substring(lines, end, GAP + end)
+    data, starts = tx.joined(pc.binary_join_element_wise(lines, GAP, b""))
+    follows = (data & 0xC0) == 0x80
+    if not follows.any():
+        return Characters(data, starts[:-1])
+    codes, first = data.astype(np.uint32), np.flatnonzero(data >= 0xC0)
+    for i in range(1, 4):
+        first = first[follows[first + i]]
+        codes[first] |= data[first + i].astype(np.uint32) << np.uint32(8 * i)
+    before = np.append(0, np.cumsum(follows, dtype=np.int32))
+    return Characters(codes[~follows], starts[:-1] - before[starts[:-1]])
+
+
+def shingle_sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each line the distinct 48-bit hashes of its shingles, ascending; and where each line's start."""
+    sets, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for part in parts([pa.record_batch({"line": lines})], "line"):
+        chars = characters(part.column("line"))
+        at = np.flatnonzero(~chars.where(BLANK))
+        line = np.searchsorted(at, chars.starts)
+        owner = np.repeat(np.arange(len(part), dtype=np.uint64), np.diff(np.append(line, len(at))))
+        keys = np.sort(owner << np.uint64(48) | chars.hashes(at) >> np.uint64(16))
+        keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+        sets.append(keys & np.uint64((1 << 48) - 1))
+        sizes.append(np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=len(part)))
+    return np.concatenate(sets), np.cumsum(np.concatenate(sizes))
+
+
+def spread_sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same with hashes that fill 64 bits."""
+    sets, starts = shingle_sets(lines)
+    return mixed(sets), starts
+
+
+def band_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``BANDS`` hashes for each line that has shingles, and the places of these lines."""
+    chars = characters(lines)
+    breaks = np.append(-1, np.flatnonzero(~chars.where(LETTER_OR_DIGIT)))
+    at, run = breaks[:-1] + 1, np.diff(breaks) - 1  # the last break ends the last line
+    if run.max(initial=0) >= 2 * LENGTH:
+        line = np.searchsorted(chars.starts, at, "right")
+        within = np.flatnonzero((run >= LENGTH) & np.isin(line, line[run >= 2 * LENGTH]))
+        more = run[within] - LENGTH + 1
+        further = np.repeat(at[within] + LENGTH - np.cumsum(more) + more, more) + np.arange(more.sum())
+        at = np.sort(np.concatenate([at, further]))
+    at = at[~chars.where(BLANK, at)]
+    first = np.searchsorted(at, chars.starts)
+    some = np.flatnonzero(np.diff(np.append(first, len(at))))
+    if not len(some):
+        return np.zeros((0, BANDS), np.uint64), some
+    hashes, bands = chars.hashes(at), np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(some), 1))
+    for i, mask in enumerate(mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))):
+        # Flipping bits puts the hashes into another order.
+        bands[:, i // ROWS] = mixed(bands[:, i // ROWS] + np.minimum.reduceat(hashes ^ mask, first[some]))
+    return bands, some
+
+
+def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``h`` and ``band`` for each band of each line."""
+    for batch in parts(batches, "line"):
+        h, at = np.unique(batch.column("h").to_numpy(), return_index=True)
+        bands, some = band_hashes(batch.column("line").take(pa.array(at)))
+        yield pa.RecordBatch.from_pydict({"h": np.repeat(h[some], BANDS), "band": bands.ravel().view(np.int64)})
 
 
 def texts_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -80,11 +170,15 @@ def sketches(texts: DataFrame) -> DataFrame:
 
     Two sets differ in at least as many shingles as their sketches in bits, so sketches rule out pairs without error.
     """
-    each = texts.select("h", F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(SHINGLE), F.lit(1)))).alias("s"))
-    each = each.select("h", F.xxhash64("s").alias("s")).select(
-        "h", F.pmod("s", F.lit(WORDS)).alias("word"), F.expr("shiftleft(1L, CAST(pmod(shiftright(s, 32), 64) AS INT))").alias("bit"))
-    return each.groupBy("h").agg(F.count("*").alias("n"), *(
-        F.coalesce(F.bit_xor(F.when(F.col("word") == i, F.col("bit"))), F.lit(0)).alias(f"w{i}") for i in range(WORDS)))
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches, "line"):
+            sets, starts = shingle_sets(batch.column("line"))
+            sizes, bits = np.diff(starts), 64 * WORDS
+            flips = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * bits + (sets % np.uint64(bits)).astype(np.int64), minlength=len(sizes) * bits)
+            words = np.packbits((flips & 1).astype(bool)).view(np.int64).reshape(-1, WORDS)
+            yield pa.RecordBatch.from_pydict({"h": batch.column("h"), "n": sizes, **{f"w{i}": words[:, i].copy() for i in range(WORDS)}})
+
+    return texts.select("h", "line").mapInArrow(sketched, "h long, n long, " + ", ".join(f"w{i} long" for i in range(WORDS)))
 
 
 def may_be_similar(one: str, other: str) -> Column:
@@ -100,42 +194,25 @@ def prefixed(rows: DataFrame, prefix: str, *same: str) -> DataFrame:
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose lines share enough shingles. Lines take far less room than their sets, made after the join."""
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches, "x", "y"):
+            sets, total = [], 0
+            for side in ("x", "y"):
+                found, starts = shingle_sets(batch.column(side))
+                total = total + np.diff(starts)
+                sets.append(np.repeat(np.arange(len(batch), dtype=np.uint64), np.diff(starts)) << np.uint64(48) | found)
+            both = np.sort(np.concatenate(sets))
+            common = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(48)).astype(np.int64), minlength=len(batch))
+            yield batch.select(["a", "b"]).filter(pa.array(100 * common >= PERCENT * (total - common)))
+
     both = pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("x")), "a").join(
         texts.select(F.col("h").alias("b"), F.col("line").alias("y")), "b")
-    return both.where(similar_sets(hashed_shingles(F.col("x")), hashed_shingles(F.col("y")))).select("a", "b")
-
-
-def sharing_rare_shingles(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` of different components that their sketches leave open, for ``lines`` of ``h``, ``component`` and sketch.
-
-    Similar sets share one of their rarest shingles, of which each set needs one more than a partner may lack. Pairs
-    are compared by sketch within the join, so those that are ruled out are never written or moved.
-    """
-    each = texts.join(lines.select("h"), "h").select("h", F.explode(hashed_shingles(F.col("line"))).alias("s"))
-    shared = each.groupBy("s").agg(F.count("*").alias("rows")).where("rows > 1")
-    ranked = each.join(shared, "s").groupBy("h").agg(F.sort_array(F.collect_list(F.struct("rows", "s"))).alias("ranked"))
-    # Shingles that no other line has are the rarest, so they come off the number needed.
-    needed = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - (F.col("n") - F.size("ranked"))
-    first = ranked.join(lines, "h").withColumn("needed", needed.cast("int")).where("needed > 0").select(
-        *lines.columns, F.explode(F.slice("ranked", F.lit(1), F.col("needed"))).alias("r"))
-    first = first.select(*lines.columns, "r.s", F.ceil(F.col("r.rows") / BLOCK_ROWS).alias("blocks"))
-    cells = in_blocks(first, "blocks", "h").drop("own", "blocks")
-    keys = ["s", "one", "two"]
-    near = (F.col("component") < F.col("other_component")) & may_be_similar("", "other_")
-    return cells.join(prefixed(cells, "other_", *keys), keys).where(near).select(
-        F.least("h", "other_h").alias("a"), F.greatest("h", "other_h").alias("b"))
+    return both.select("a", "b", "x", "y").mapInArrow(checked, "a long, b long")
 
 
 def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Links ``a``, ``b`` between the hashes of different lines with similar shingles."""
-    some = F.when(F.col("line").rlike(LONG_WORD), F.regexp_extract_all("line", F.lit(LONG_WORD_SHINGLE), F.lit(1))).otherwise(
-        F.regexp_extract_all("line", F.lit(WORD_SHINGLE), F.lit(1)))
-    hashed = lines.select("h", F.explode(some).alias("s")).select("h", F.xxhash64("s").alias("s"))
-    # Flipping bits puts the hashes into another order. The upper half of a minimum is enough to compare.
-    masks = lines.sparkSession.range(BANDS * ROWS).select(F.xxhash64("id").alias("m")).collect()
-    signature = hashed.groupBy("h").agg(*(F.min(F.col("s").bitwiseXOR(F.lit(m.m))).alias(f"m{i}") for i, m in enumerate(masks)))
-    bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
-    keyed = signature.select("h", F.explode(F.array(*bands)).alias("band"))
+    keyed = lines.select("h", "line").mapInArrow(banded, "h long, band long").repartition("band").dropDuplicates(["band", "h"])
     bucket = Window.partitionBy("band").orderBy("h")
     partners = F.array_compact(F.array(F.first("h").over(bucket), *(F.lead("h", i).over(bucket) for i in range(1, NEXT + 1))))
     buckets = keyed.select("h", "band", partners.alias("others"), F.count("*").over(Window.partitionBy("band")).alias("n")).where("n > 1")
@@ -151,12 +228,12 @@ def similar_lines(lines: DataFrame, folder: str) -> DataFrame:
     crowded = crowded.join(components(links), F.col("h") == F.col("node"), "left").select("h", "band", F.coalesce("component", "h").alias("component"))
     crowded = storage.write_table(crowded, f"{folder}/crowded")
     parted = crowded.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_lines = crowded.join(parted, "band", "left_semi").select("h", "component").distinct().join(known, "h")
-    open_lines = storage.write_table(open_lines, f"{folder}/open")
+    open_lines = crowded.join(parted, "band", "left_semi").select("h").distinct()
+    open_lines = storage.write_table(texts.join(open_lines, "h", "left_semi"), f"{folder}/open")
     if open_lines.isEmpty():
         return links
-    rest = storage.write_table(sharing_rare_shingles(texts, open_lines).distinct(), f"{folder}/rest")
-    return links.union(verified(rest, texts))
+    rest = similar_sets(open_lines.select(F.col("h").alias("doc_id"), F.col("line").alias("text")), spread_sets, PERCENT)
+    return links.union(rest.where("doc_id != component_id").select("doc_id", "component_id"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

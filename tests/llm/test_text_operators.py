@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -155,6 +156,25 @@ def test_similar_lines_of_a_common_template_are_all_found(spark):
     assert {r.doc_id for r in kept} == set(root) and 5 < len(set(root)) < len(lines)
 
 
+def test_shingles_of_lines_are_those_of_the_pattern():
+    lines = ["a bc  de\tfghijklmnop", "x\ry\u0085z \u2028\u2029é", "", "版权所有 \U0001f600\U0001f600", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "é\x00b", "a bc  de"]
+    pattern = re.compile(r"(?=([^ \t-\r][^\n\r\x85\u2028\u2029]{0,9}))")
+    expected = [set(pattern.findall(x)) for x in lines]
+    sets, starts = line_dedup.shingle_sets(pa.array(lines))
+    found = [set(sets[a:b].tolist()) for a, b in zip(starts, starts[1:])]
+    assert np.diff(starts).tolist() == [len(x) for x in expected]
+    assert [[len(x & y) for x in found] for y in found] == [[len(x & y) for x in expected] for y in expected]
+
+
+def test_long_lines_of_a_template_are_compared_without_a_row_for_each_pair(spark, tmp_path):
+    template, rng = prose(64, 300), np.random.default_rng(6)
+    lines = [changed(template, rng.choice(300, 60, replace=False).tolist()) for _ in range(150)]
+    rows = line_dedup.lines_of(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    line_dedup.similar_lines(rows, str(tmp_path))
+    written = {x.name: spark.read.parquet(str(x)).count() for x in tmp_path.iterdir()}
+    assert written["open"] > 0 and max(written.values()) <= line_dedup.BANDS * len(lines)
+
+
 def test_lines_that_differ_within_long_numbers_stay(spark):
     lines = ["Invoice 100000000017 was paid in full", "Invoice 100000000018 was paid in full"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
