@@ -307,6 +307,22 @@ def test_regions_lose_no_link():
     assert (root[np.nonzero(linked)[0]] == root[np.nonzero(linked)[1]]).all() and len(set(root)) > 1
 
 
+def test_near_copies_take_few_comparisons():
+    place = np.append(np.random.default_rng(2).uniform(0, 1, 2000), np.arange(2, 12, 0.9))  # a dense group, then a chain beside it
+    place[-3:] += 5
+    compared = []
+
+    def linked(part, left):
+        compared.append(len(part) * len(left))
+        return (np.abs(place[part][:, None] - place[left]) <= 1).any(axis=0)
+
+    group, left = jaccard_join.reached(5, np.arange(len(place)), linked)
+    assert sorted(group) == [i for i in range(len(place)) if place[i] <= 1] and sorted(left) == list(range(2000, len(place)))
+    assert sum(compared) < 40 * len(place)
+    group, left = jaccard_join.reached(2000, left, linked)
+    assert sorted(left) == list(range(len(place) - 3, len(place)))
+
+
 def test_urls(spark):
     urls = ["https://EXAMPLE.org/es/1", "http://a.example.org/en/12?x", "http://b.org/", "http://x.com/fr/a#b", "http://x.com/de/",
             None, "no address", "http://notorg/x", "http://x.net/fr/a", "http://b.org?q=1"]
